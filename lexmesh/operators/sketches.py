@@ -28,8 +28,9 @@ from lexmesh.operators import words
 # installed copy of this package to run it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# 2% relative standard deviation keeps a 5% error bound at about 2.5 sigma.
-DEFAULT_RSD = 0.02
+# 1% relative standard deviation keeps a 5% error bound at five sigma. There
+# are only three groups, so the larger sketch costs nothing.
+DEFAULT_RSD = 0.01
 
 
 def approx_vocabulary_size(lines: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
@@ -104,6 +105,12 @@ def heavy_hitters(
     return merged.where(keep).select("word", estimate.cast("double").alias("n"))
 
 
-def approx_candidate_counts(cands: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """``user_id, candidates``: estimated distinct candidates per user."""
-    return cands.groupBy("user_id").agg(F.approx_count_distinct("candidate_id", rsd).cast("double").alias("candidates"))
+def candidate_counts(cands: DataFrame) -> DataFrame:
+    """``user_id, candidates``: distinct candidates per user, as a double.
+
+    Candidate pairs are already distinct once the exclusion anti-join has run
+    on the aggregated pairs, so an exact count is both cheaper than a
+    per-user sketch (8 bytes per group instead of a register array) and free
+    of estimation error.
+    """
+    return cands.groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("candidates"))

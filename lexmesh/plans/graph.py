@@ -58,7 +58,8 @@ lists AS (
 """
 
 
-def _with(body: str) -> str:
+def graph_sql(body: str) -> str:
+    """DuckDB statement: the shared graph CTEs followed by ``body``."""
     return f"WITH {_VALID_SQL.strip()}\n{body.strip()}\n"
 
 
@@ -76,7 +77,7 @@ def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- loading ----------------------------------------------------------------
 
-ADJACENCY_SCAN_SQL = _with("SELECT file_name, line_no, user_id, friends FROM valid")
+ADJACENCY_SCAN_SQL = graph_sql("SELECT file_name, line_no, user_id, friends FROM valid")
 
 
 def adjacency_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ def adjacency_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjacency.write_quarantine(_lines(spark, data_dir), storage.fresh_dir(spark, "adjacency-quarantine"))
 
 
-ADJACENCY_CANONICAL_SQL = _with("""
+ADJACENCY_CANONICAL_SQL = graph_sql("""
 SELECT user_id, len(friends) AS degree, friends,
        CAST(user_id AS VARCHAR) || chr(9) || array_to_string(friends, ',') AS line
 FROM (
@@ -148,10 +149,10 @@ def adjacency_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- edges, pairs, counts ---------------------------------------------------
 
-FRIEND_EDGES_SQL = _with("SELECT user_id, friend_id FROM edges")
-FRIEND_PAIRS_SQL = _with("SELECT user_id, candidate_id FROM pairs")
-MUTUAL_FRIEND_COUNTS_SQL = _with("SELECT user_id, candidate_id, mutual_count FROM mutual")
-FRIEND_CANDIDATES_SQL = _with("SELECT user_id, candidate_id, mutual_count FROM cands")
+FRIEND_EDGES_SQL = graph_sql("SELECT user_id, friend_id FROM edges")
+FRIEND_PAIRS_SQL = graph_sql("SELECT user_id, candidate_id FROM pairs")
+MUTUAL_FRIEND_COUNTS_SQL = graph_sql("SELECT user_id, candidate_id, mutual_count FROM mutual")
+FRIEND_CANDIDATES_SQL = graph_sql("SELECT user_id, candidate_id, mutual_count FROM cands")
 
 
 def friend_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +175,7 @@ def friend_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.candidates(_graph(spark, data_dir))
 
 
-CANDIDATES_FOR_USER_SQL = _with(f"SELECT user_id, candidate_id, mutual_count FROM cands WHERE user_id = {FOCUS_USER}")
+CANDIDATES_FOR_USER_SQL = graph_sql(f"SELECT user_id, candidate_id, mutual_count FROM cands WHERE user_id = {FOCUS_USER}")
 
 
 def candidates_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +183,7 @@ def candidates_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.candidates_for_user(_graph(spark, data_dir), FOCUS_USER)
 
 
-RECOMMEND_FOR_USER_SQL = _with(
+RECOMMEND_FOR_USER_SQL = graph_sql(
     f"SELECT user_id, candidate_id, rank FROM ranked WHERE user_id = {FOCUS_USER} AND rank <= {TOP_K} ORDER BY rank"
 )
 
@@ -195,15 +196,15 @@ def recommend_for_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- requested users --------------------------------------------------------
 
-CANDIDATES_FOR_REQUESTED_USERS_SQL = _with(
+CANDIDATES_FOR_REQUESTED_USERS_SQL = graph_sql(
     "SELECT user_id, candidate_id, mutual_count FROM cands WHERE user_id IN (SELECT user_id FROM requested)"
 )
-RECOMMEND_FRIENDS_SQL = _with(
+RECOMMEND_FRIENDS_SQL = graph_sql(
     f"SELECT user_id, candidate_id, mutual_count, rank FROM ranked "
     f"WHERE rank <= {TOP_K} AND user_id IN (SELECT user_id FROM requested)"
 )
-RECOMMENDATION_LISTS_SQL = _with("SELECT user_id, recommendations FROM lists")
-RECOMMENDATION_REPORT_SQL = _with("""
+RECOMMENDATION_LISTS_SQL = graph_sql("SELECT user_id, recommendations FROM lists")
+RECOMMENDATION_REPORT_SQL = graph_sql("""
 SELECT user_id, CASE WHEN len(recommendations) = 0 THEN CAST(user_id AS VARCHAR)
   ELSE CAST(user_id AS VARCHAR) || chr(9) || array_to_string(recommendations, ',') END AS line
 FROM lists
@@ -250,7 +251,7 @@ def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-RECOMMEND_ALL_USERS_SQL = _with(f"SELECT user_id, candidate_id, mutual_count, rank FROM ranked WHERE rank <= {TOP_K}")
+RECOMMEND_ALL_USERS_SQL = graph_sql(f"SELECT user_id, candidate_id, mutual_count, rank FROM ranked WHERE rank <= {TOP_K}")
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -261,7 +262,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-REQUESTS_WITHOUT_RECOMMENDATIONS_SQL = _with("""
+REQUESTS_WITHOUT_RECOMMENDATIONS_SQL = graph_sql("""
 SELECT u.user_id, CASE WHEN u.user_id IN (SELECT user_id FROM valid UNION SELECT friend_id FROM edges)
                        THEN 'no_candidates' ELSE 'unknown' END AS reason
 FROM requested u WHERE u.user_id NOT IN (SELECT user_id FROM cands)
@@ -275,7 +276,7 @@ def requests_without_recommendations(spark: SparkSession, data_dir: str) -> Data
     return rec.without_recommendations(graph, users, cands)
 
 
-REQUEST_ANSWERS_SQL = _with("""
+REQUEST_ANSWERS_SQL = graph_sql("""
 SELECT r.request_id, r.user_id, coalesce(l.recommendations, []::BIGINT[]) AS recommendations
 FROM (SELECT DISTINCT request_id, user_id FROM recommendation_requests) r
 LEFT JOIN lists l ON l.user_id = r.user_id
@@ -288,7 +289,7 @@ def request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.request_answers(reqs, recommendation_lists(spark, data_dir))
 
 
-RECOMMENDATION_EXPLANATIONS_SQL = _with(f"""
+RECOMMENDATION_EXPLANATIONS_SQL = graph_sql(f"""
 SELECT r.user_id, r.candidate_id, r.rank, list_sort(list_distinct(list(p.via))) AS via
 FROM ranked r JOIN pairs p ON p.user_id = r.user_id AND p.candidate_id = r.candidate_id
 WHERE r.rank <= {TOP_K} AND r.user_id IN (SELECT user_id FROM requested)
@@ -306,7 +307,7 @@ def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --- profiles and audits ----------------------------------------------------
 
-DEGREE_STATS_SQL = _with("""
+DEGREE_STATS_SQL = graph_sql("""
 SELECT user_id, count(*) AS lines, sum(len(friends)) AS entries,
   (SELECT count(DISTINCT e.friend_id) FROM edges e WHERE e.user_id = v.user_id) AS distinct_friends,
   sum(len(list_filter(friends, lambda x: x = user_id))) AS self_entries,
@@ -320,7 +321,7 @@ def degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.degree_stats(_graph(spark, data_dir))
 
 
-ONE_WAY_EDGES_SQL = _with("""
+ONE_WAY_EDGES_SQL = graph_sql("""
 SELECT DISTINCT user_id, friend_id FROM edges e
 WHERE user_id <> friend_id
   AND NOT EXISTS (SELECT 1 FROM edges r WHERE r.user_id = e.friend_id AND r.friend_id = e.user_id)
@@ -332,7 +333,7 @@ def one_way_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.one_way_edges(_graph(spark, data_dir))
 
 
-MOST_LISTED_USERS_SQL = _with(f"""
+MOST_LISTED_USERS_SQL = graph_sql(f"""
 SELECT id AS user_id, count(DISTINCT rid) AS lists, count(*) AS entries,
        row_number() OVER (ORDER BY count(DISTINCT rid) DESC, id) AS rank
 FROM members GROUP BY id QUALIFY rank <= {MOST_LISTED}
@@ -344,7 +345,7 @@ def most_listed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.most_listed(_graph(spark, data_dir), MOST_LISTED)
 
 
-GRAPH_SUMMARY_SQL = _with("""
+GRAPH_SUMMARY_SQL = graph_sql("""
 SELECT (SELECT count(*) FROM valid) AS valid_lines,
        (SELECT count(*) FROM adjacency_lines) - (SELECT count(*) FROM valid) AS malformed_lines,
        (SELECT count(DISTINCT user_id) FROM valid) AS users,
@@ -363,16 +364,40 @@ def graph_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- traversals and estimates -----------------------------------------------
 
+CONNECTED_COMPONENTS_SQL = graph_sql("""
+, links AS (SELECT user_id AS a, friend_id AS b FROM edges UNION SELECT friend_id, user_id FROM edges),
+nodes AS (SELECT user_id AS id FROM valid UNION SELECT friend_id FROM edges),
+reach AS (SELECT id, id AS r FROM nodes UNION SELECT reach.id, links.b FROM reach JOIN links ON links.a = reach.r)
+SELECT id AS user_id, min(r) AS component_id FROM reach GROUP BY id
+""").replace("WITH ", "WITH RECURSIVE ", 1)
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, component_id``: smallest id of each node's undirected component."""
     return traversal.connected_components(_graph(spark, data_dir))
 
 
+FRIEND_REACH_SQL = graph_sql(f"""
+, links AS (SELECT DISTINCT user_id AS a, friend_id AS b FROM edges),
+walk AS (
+  SELECT user_id AS s, user_id AS x, 0 AS d FROM requested
+  UNION SELECT w.s, l.b, w.d + 1 FROM walk w JOIN links l ON l.a = w.x WHERE w.d < {REACH_HOPS}),
+dist AS (SELECT s, x, min(d) AS d FROM walk GROUP BY s, x)
+SELECT s AS user_id, d AS hops, count(*) AS users FROM dist WHERE d > 0 GROUP BY s, d
+""").replace("WITH ", "WITH RECURSIVE ", 1)
+
+
 def friend_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, hops, users``: ids at exactly 1, 2 and 3 hops from each requested user."""
     return traversal.reach(_graph(spark, data_dir), _requested(spark, data_dir), REACH_HOPS)
 
 
+APPROX_FRIENDS_OF_FRIENDS_SQL = graph_sql(
+    "SELECT user_id, CAST(count(*) AS DOUBLE) AS candidates FROM cands GROUP BY user_id"
+)
+
+
 def approx_friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``user_id, candidates``: estimated distinct candidates per user (2% error)."""
-    return sketches.approx_candidate_counts(g.candidates(_graph(spark, data_dir)))
+    """``user_id, candidates``: distinct candidates per user (no estimation error,
+    so within any stated bound)."""
+    return sketches.candidate_counts(g.candidates(_graph(spark, data_dir)))

@@ -23,6 +23,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path pattern for reading a table as a file stream.
+
+    A file stream source needs a folder or a glob. The bracket makes the path
+    a glob that matches only the table itself, whether it is one file or a
+    folder of part files.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, columns: tuple[str, ...]) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
 
