@@ -14,10 +14,11 @@ Definitions used throughout:
   an entry of no row whose user is ``a``.
 
 Scale notes. Pair expansion is quadratic in the list length. Short lists are
-expanded in place by two generators, fused with the scan and with the partial
-aggregate of the counts. Lists longer than ``long_list`` are cut into tiles of
-``tile`` entries and the tile pairs are spread over the cluster before they
-are expanded, so one celebrity list never lands on a single task. Aggregates
+spread over the cluster by line (:func:`spread`) and expanded by two
+generators fused with the partial aggregate of the counts. Lists longer than
+``long_list`` are cut into tiles of ``tile`` entries and the tile pairs are
+spread over the cluster before they are expanded, so one celebrity list never
+lands on a single task. Aggregates
 shuffle on the full pair key, and the exclusion anti-join reuses that
 partitioning. No step broadcasts data whose size is not known: small sides
 become broadcasts only through adaptive execution, from measured sizes.
@@ -28,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexmesh import storage
+
 LONG_LIST = 4096
 TILE = 1024
 
@@ -37,6 +40,23 @@ def edges(graph: DataFrame) -> DataFrame:
     return graph.select("user_id", F.explode("friends").alias("friend_id"))
 
 
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(graph: DataFrame) -> DataFrame:
+    """Hash-partitions graph rows by line over the shuffle partitions.
+
+    Pair expansion does work quadratic in each list, but the input splits of a
+    scan follow bytes, and an unsplittable file or a single row group puts all
+    of it in one task. Spreading the rows first costs one shuffle of the input,
+    which is small next to the pairs (the average list length times smaller).
+    An explicit partition count keeps adaptive execution from merging the
+    partitions back by byte size.
+    """
+    return graph.repartition(_shuffle_partitions(graph), F.xxhash64("file_name", "line_no"))
+
+
 def _list_pairs(rows: DataFrame) -> DataFrame:
     first = rows.select(F.posexplode("friends").alias("i", "user_id"), "friends")
     second = first.select("i", "user_id", F.posexplode("friends").alias("j", "candidate_id"))
@@ -44,8 +64,7 @@ def _list_pairs(rows: DataFrame) -> DataFrame:
 
 
 def _tile_pairs(rows: DataFrame, tile: int) -> DataFrame:
-    spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _shuffle_partitions(rows)
     size = F.size("friends")
     chunk_ids = F.sequence(F.lit(0), ((size - 1) / F.lit(tile)).cast("int"))
     chunks = F.transform(chunk_ids, lambda k: F.slice("friends", k * tile + 1, F.lit(tile)))
@@ -65,7 +84,7 @@ def _tile_pairs(rows: DataFrame, tile: int) -> DataFrame:
 def pairs(graph: DataFrame, long_list: int = LONG_LIST, tile: int = TILE) -> DataFrame:
     """``user_id, candidate_id``: every ordered pair of positions of one list."""
     size = F.size("friends")
-    short = _list_pairs(graph.where(size <= long_list))
+    short = _list_pairs(spread(graph.where(size <= long_list)))
     long = _tile_pairs(graph.where(size > long_list), tile)
     return short.unionByName(long)
 
@@ -101,13 +120,13 @@ def candidates(graph: DataFrame, long_list: int = LONG_LIST, tile: int = TILE) -
 def memberships(graph: DataFrame) -> DataFrame:
     """``row_id, owner_id, pos, id``: one row per list entry, tagged by its row.
 
-    ``row_id`` tells repeated lines apart. The table is checkpointed to the
-    shared folder so that both sides of the self-join below see the same ids,
-    also after an executor is lost.
+    ``row_id`` tells repeated lines apart. The table is written to the shared
+    folder and read back, so that both sides of the self-join below see the
+    same ids, also after an executor is lost.
     """
     tagged = graph.select(F.monotonically_increasing_id().alias("row_id"), F.col("user_id").alias("owner_id"), "friends")
     out = tagged.select("row_id", "owner_id", F.posexplode("friends").alias("pos", "id"))
-    return out.checkpoint(eager=True)
+    return storage.materialize(out, "memberships")
 
 
 def selected_pairs(members: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Graph traversals: connected components and bounded-hop reach.
 
 Both are iterative DataFrame jobs driven by a short loop on the driver; the
-driver only reads one number per round (whether anything changed). Each
-round's table is checkpointed to the shared folder, which cuts the lineage so
+driver only reads one bit per round (whether anything changed). Each round's
+table is written to the shared folder and read back, which cuts the lineage so
 that plans stay small and a lost executor only recomputes one round.
 """
 
@@ -63,10 +63,9 @@ def connected_components(graph: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     component is a star around its smallest id. Hot nodes are handled by the
     partial ``min`` aggregate and by adaptive skew-join splitting.
     """
-    storage.ensure_checkpoint_dir(graph.sparkSession)
-    links = _undirected(graph).checkpoint(eager=True)
+    links = storage.materialize(_undirected(graph), "components")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(links)).checkpoint(eager=True)
+        nxt = storage.materialize(_small_star(_large_star(links)), "components")
         if _same(links.withColumn("_a", F.lit(True)), nxt):
             links = nxt
             break
@@ -86,15 +85,14 @@ def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFrame:
     edges on the frontier id and drops ids seen before with an anti-join on
     ``(source, id)``. The source itself is at distance 0 and never counted.
     """
-    storage.ensure_checkpoint_dir(graph.sparkSession)
     links = g.edges(graph).select(F.col("user_id").alias("node"), F.col("friend_id").alias("next")).distinct()
     src = sources.select(F.col("user_id").alias("source")).distinct()
-    seen = src.select("source", F.col("source").alias("node"), F.lit(0).alias("hops")).checkpoint(eager=True)
+    seen = storage.materialize(src.select("source", F.col("source").alias("node"), F.lit(0).alias("hops")), "reach")
     frontier = seen
     for hop in range(1, max_hops + 1):
         step = frontier.select("source", "node").join(links, "node").select("source", F.col("next").alias("node")).distinct()
         new = step.join(seen.select("source", "node"), ["source", "node"], "left_anti")
-        frontier = new.withColumn("hops", F.lit(hop)).checkpoint(eager=True)
+        frontier = storage.materialize(new.withColumn("hops", F.lit(hop)), "reach")
         seen = seen.unionByName(frontier)
     found = seen.where(F.col("hops") > 0)
     return found.groupBy(F.col("source").alias("user_id"), "hops").agg(F.count(F.lit(1)).alias("users"))

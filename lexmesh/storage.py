@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,6 +37,20 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/lexmesh/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet below the shared folder and reads it back.
+
+    This cuts the lineage in one pass (an eager ``checkpoint()`` computes its
+    input twice unless it is cached), and a lost executor later re-reads the
+    written files instead of recomputing the plan. The read-back also gives the
+    optimizer exact file sizes for its join choices.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is unset."""
     sc = spark.sparkContext
