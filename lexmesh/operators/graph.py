@@ -66,7 +66,9 @@ def _list_pairs(rows: DataFrame) -> DataFrame:
 def _tile_pairs(rows: DataFrame, tile: int) -> DataFrame:
     parts = _shuffle_partitions(rows)
     size = F.size("friends")
-    chunk_ids = F.sequence(F.lit(0), ((size - 1) / F.lit(tile)).cast("int"))
+    # Guarded so that the expression is safe on any row: the optimizer may
+    # evaluate it before the length filter, and sequence(0, -1) runs backwards.
+    chunk_ids = F.sequence(F.lit(0), F.greatest(F.lit(0), ((size - 1) / F.lit(tile)).cast("int")))
     chunks = F.transform(chunk_ids, lambda k: F.slice("friends", k * tile + 1, F.lit(tile)))
     by_chunk = rows.select(
         "file_name", "line_no", chunks.alias("chunks")
