@@ -19,7 +19,7 @@ from lexmesh.operators import recommend as rec
 from lexmesh.operators import sketches, traversal
 from lexmesh.sources import adjacency, requests, tables, textfiles
 
-# The user and list length the original recommender asks about.
+# The user of the single-user queries, and the length of every top list.
 FOCUS_USER = 924
 TOP_K = 10
 MOST_LISTED = 100
