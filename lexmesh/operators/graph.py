@@ -119,41 +119,72 @@ def candidates(graph: DataFrame, long_list: int = LONG_LIST, tile: int = TILE) -
 # --- candidates of selected users -------------------------------------------
 
 
-def memberships(graph: DataFrame) -> DataFrame:
-    """``row_id, owner_id, pos, id``: one row per list entry, tagged by its row.
+def entry_rows(graph: DataFrame, tile: int = TILE) -> DataFrame:
+    """``row_id, owner_id, pos, id, chunk, chunks``: one row per list entry.
 
-    ``row_id`` tells repeated lines apart. The table is written to the shared
-    folder and read back, so that both sides of the self-join below see the
-    same ids, also after an executor is lost.
+    ``row_id`` tells lines apart, repeated lines included. Entries are grouped
+    into chunks of ``tile`` positions (``chunk``), and ``chunks`` is the number
+    of chunks of the entry's line, so that a join on the line can also key on
+    the chunk and a long line is split over many tasks.
     """
-    tagged = graph.select(F.monotonically_increasing_id().alias("row_id"), F.col("user_id").alias("owner_id"), "friends")
-    out = tagged.select("row_id", "owner_id", F.posexplode("friends").alias("pos", "id"))
-    return storage.materialize(out, "memberships")
+    size = F.size("friends")
+    tagged = graph.select(
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("user_id").alias("owner_id"),
+        "friends",
+        F.greatest(F.lit(1), F.ceil(size / F.lit(tile))).cast("int").alias("chunks"),
+    )
+    out = tagged.select("row_id", "owner_id", "chunks", F.posexplode("friends").alias("pos", "id"))
+    return out.withColumn("chunk", (F.col("pos") / F.lit(tile)).cast("int"))
+
 
+def memberships(graph: DataFrame, tile: int = TILE) -> DataFrame:
+    """:func:`entry_rows`, written to the shared folder and read back.
+
+    Writing fixes the row ids, so both sides of the self-join in
+    :func:`selected_pairs` see the same ids, also after an executor is lost.
+    """
+    return storage.materialize(entry_rows(graph, tile), "memberships")
 
-def selected_pairs(members: DataFrame, users: DataFrame) -> DataFrame:
-    """``user_id, candidate_id, row_id, owner_id``: pairs whose first entry is a
+
+def selected_pairs(members: DataFrame, users: DataFrame, keys: tuple[str, ...] = ("row_id",)) -> DataFrame:
+    """``user_id, candidate_id, owner_id``: pairs whose first entry is a
     selected user, built from the selected users' list positions only.
 
     Work and shuffle grow with the selected users' lists, not with the square
-    of every list: the entry table is joined to itself on the row id, and only
-    positions holding a selected user drive the join.
+    of every list: the entry table is joined to itself on the line (``keys``),
+    and only positions holding a selected user drive the join. Each such
+    position is repeated once per chunk of its line and the join also keys on
+    the chunk, so a long line holding many selected users is split over many
+    tasks instead of exploding inside one.
     """
     hits = members.join(users.select(F.col("user_id").alias("id")), "id", "left_semi").select(
-        "row_id", F.col("pos").alias("hit_pos"), F.col("id").alias("user_id")
+        *keys, F.col("pos").alias("hit_pos"), F.col("id").alias("user_id"), "chunks"
+    )
+    per_chunk = hits.select(
+        *keys, "hit_pos", "user_id", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
     )
-    joined = hits.join(members, "row_id")
+    joined = per_chunk.join(members.select(*keys, "chunk", "pos", "id", "owner_id"), [*keys, "chunk"])
     return joined.where(F.col("hit_pos") != F.col("pos")).select(
-        "user_id", F.col("id").alias("candidate_id"), "row_id", "owner_id"
+        "user_id", F.col("id").alias("candidate_id"), "owner_id"
     )
 
 
-def candidates_for_users(graph: DataFrame, users: DataFrame, members: DataFrame | None = None) -> DataFrame:
+def candidates_for_users(
+    graph: DataFrame | None,
+    users: DataFrame,
+    members: DataFrame | None = None,
+    keys: tuple[str, ...] = ("row_id",),
+) -> DataFrame:
     """``user_id, candidate_id, mutual_count``: :func:`candidates` restricted
-    to ``users`` (one ``user_id`` column), counting every list of the graph."""
+    to ``users`` (one ``user_id`` column), counting every list of the graph.
+
+    ``members`` is the graph's entry table (:func:`memberships`), built from
+    ``graph`` when not given; ``keys`` name the columns that identify a line.
+    """
     members = memberships(graph) if members is None else members
     counts = (
-        selected_pairs(members, users)
+        selected_pairs(members, users, keys)
         .groupBy("user_id", "candidate_id")
         .agg(F.count(F.lit(1)).alias("mutual_count"))
     )

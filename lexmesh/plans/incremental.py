@@ -144,18 +144,26 @@ class RecommendationStore:
     """Applied adjacency rows and the current top ten per user, under ``root``.
 
     ``root/graph/batch_id=<id>`` holds the valid rows of each batch,
-    ``root/quarantine/batch_id=<id>`` its malformed rows, and ``root/top`` is a
-    :class:`VersionedTable` of ``user_id, candidate_id, mutual_count, rank``.
+    ``root/entries/batch_id=<id>`` their list entries (see
+    :func:`lexmesh.operators.graph.entry_rows`; a line is named by
+    ``batch_id, row_id``), ``root/quarantine/batch_id=<id>`` the malformed
+    rows, and ``root/top`` is a :class:`VersionedTable` of
+    ``user_id, candidate_id, mutual_count, rank``.
+
+    Each batch appends its own rows and entries; nothing already applied is
+    rewritten except the top-ten snapshot.
     """
 
+    LINE_KEYS = ("batch_id", "row_id")
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.top = VersionedTable(spark, f"{self.root}/top", TOP_SCHEMA)
 
-    def graph_until(self, batch_id: int) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.root}/graph")
-        return rows.where(F.col("batch_id") <= batch_id).drop("batch_id")
+    def entries_until(self, batch_id: int) -> DataFrame:
+        rows = self.spark.read.parquet(f"{self.root}/entries")
+        return rows.where(F.col("batch_id") <= batch_id)
 
 
 def affected_users(rows: DataFrame) -> DataFrame:
@@ -174,9 +182,10 @@ def apply_graph_batch(store: RecommendationStore, batch_id: int, lines: DataFram
     rows = classified.where(F.col("reason").isNull()).select(*adjacency.GRAPH_COLUMNS)
     rows.write.mode("overwrite").parquet(f"{store.root}/graph/batch_id={batch_id}")
     new_rows = store.spark.read.parquet(f"{store.root}/graph/batch_id={batch_id}")
+    g.entry_rows(new_rows).write.mode("overwrite").parquet(f"{store.root}/entries/batch_id={batch_id}")
     changed = affected_users(new_rows)
-    graph = store.graph_until(batch_id)
-    fresh = g.rank_candidates(g.candidates_for_users(graph, changed), k)
+    members = store.entries_until(batch_id)
+    fresh = g.rank_candidates(g.candidates_for_users(None, changed, members, store.LINE_KEYS), k)
     kept = store.top.current().join(changed, "user_id", "left_anti")
     store.top.commit(batch_id, kept.unionByName(fresh))
     return True

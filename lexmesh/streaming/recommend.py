@@ -81,7 +81,11 @@ def start_request_answers(
     """Starts answering the requests at ``source`` from the lists at ``lists_path``."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        lists = spark.read.parquet(lists_path)
+        # Only the lists of this micro-batch's users are read into the join:
+        # the semi-join keeps the small side as the build side, so the lists
+        # table is scanned, never shuffled.
+        users = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+        lists = spark.read.parquet(lists_path).join(users, "user_id", "left_semi")
         answers = rec.request_answers(batch, lists)
         answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 

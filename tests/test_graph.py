@@ -125,6 +125,9 @@ def test_selected_users_match_full_candidates(spark):
     users = spark.createDataFrame([(u,) for u in chosen], "user_id bigint")
     full = {t for t in brute_candidates(rows) if t[0] in chosen}
     assert {tuple(r) for r in g.candidates_for_users(df, users).collect()} == full
+    for tile in (3, 1):
+        members = g.memberships(df, tile)
+        assert {tuple(r) for r in g.candidates_for_users(df, users, members).collect()} == full
     for u in chosen:
         assert {tuple(r) for r in g.candidates_for_user(df, u).collect()} == {t for t in full if t[0] == u}
 
