@@ -37,9 +37,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: tuple[str
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
 
 
+def with_min_partitions(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads a plain table scan over at least ``min_partitions`` tasks.
+
+    Scan tasks follow file splits, so a table stored as one file or one row
+    group is read by one task and everything fused into that stage (here:
+    tokenizing and the partial counts) runs serially. Like ``minPartitions``
+    of a text file read, a scan with fewer splits than the cluster's default
+    parallelism is dealt round-robin over that many partitions before use (no
+    key columns, so column pruning still reaches the scan; Spark sorts each
+    input split first, which keeps the deal the same when a task is retried). Large tables have far
+    more splits than that and are returned unchanged, so no shuffle is added
+    where the scan is already parallel. ``df`` must be a scan without
+    shuffles, for which counting partitions runs no job.
+    """
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``file_name, line_no, value, written_at, ingested_at``: one row per stored line."""
-    return read_table(spark, data_dir, CORPUS_LINES, CORPUS_COLUMNS)
+    """``file_name, line_no, value, written_at, ingested_at``: one row per stored
+    line, spread over the cluster when the table has few splits."""
+    return with_min_partitions(read_table(spark, data_dir, CORPUS_LINES, CORPUS_COLUMNS))
 
 
 def adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
