@@ -54,6 +54,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._last: int | None = None
+        self._known = False
 
     def _read(self, path: str) -> DataFrame | None:
         try:
@@ -62,12 +64,17 @@ class VersionedTable:
             return None
 
     def last_batch(self) -> int | None:
-        """Id of the last committed batch, or None before the first."""
-        commits = self._read(f"{self.root}/commits")
-        if commits is None:
-            return None
-        row = commits.agg(F.max("batch_id").alias("b")).first()
-        return None if row is None or row["b"] is None else int(row["b"])
+        """Id of the last committed batch, or None before the first.
+
+        Read from the commit markers once per handle, then kept up to date by
+        :meth:`commit`; a new handle on the same folder resumes from disk.
+        """
+        if not self._known:
+            commits = self._read(f"{self.root}/commits")
+            row = None if commits is None else commits.agg(F.max("batch_id").alias("b")).first()
+            self._last = None if row is None or row["b"] is None else int(row["b"])
+            self._known = True
+        return self._last
 
     def current(self) -> DataFrame:
         """The snapshot of the last committed batch (empty before the first)."""
@@ -81,6 +88,9 @@ class VersionedTable:
         snapshot.write.mode("overwrite").parquet(f"{self.root}/data/batch_id={batch_id}")
         marker = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"))
         marker.write.mode("overwrite").parquet(f"{self.root}/commits/batch_id={batch_id}")
+        if self._last is None or batch_id > self._last:
+            self._last = batch_id
+        self._known = True
 
     def is_applied(self, batch_id: int) -> bool:
         last = self.last_batch()

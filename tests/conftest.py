@@ -37,8 +37,8 @@ def spark():
         .config("spark.driver.memory", "4g")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lexmesh-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lexmesh-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
