@@ -77,20 +77,36 @@ def connected_components(graph: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     return out.select(F.col("id").alias("user_id"), F.coalesce("m", "id").alias("component_id"))
 
 
-def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3) -> DataFrame:
+def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g.TILE) -> DataFrame:
     """``user_id, hops, users``: distinct ids first reached at each hop count.
 
     A hop follows a listed friendship from the user to an entry. Breadth-first
     from every source at once: each round joins the frontier to the distinct
     edges on the frontier id and drops ids seen before with an anti-join on
     ``(source, id)``. The source itself is at distance 0 and never counted.
+
+    A node with a long out-list that many sources reach would make one join
+    key produce (sources x out-degree) rows in a single task, a blow-up that
+    byte-size skew detection cannot see. Each node's out-links are therefore
+    split into chunks of ``tile`` and the join keys on ``(node, chunk)``; a
+    frontier row is repeated once per chunk of its node.
     """
     links = g.edges(graph).select(F.col("user_id").alias("node"), F.col("friend_id").alias("next")).distinct()
+    degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    chunks = degree.select("node", F.ceil(F.col("degree") / F.lit(tile)).cast("int").alias("chunks"))
+    chunked = links.join(chunks, "node").select(
+        "node", "next", F.pmod(F.xxhash64("next"), F.col("chunks")).cast("int").alias("chunk")
+    )
+    chunked = storage.materialize(chunked, "reach-links")
+    chunks = storage.materialize(chunks, "reach-chunks")
     src = sources.select(F.col("user_id").alias("source")).distinct()
     seen = storage.materialize(src.select("source", F.col("source").alias("node"), F.lit(0).alias("hops")), "reach")
     frontier = seen
     for hop in range(1, max_hops + 1):
-        step = frontier.select("source", "node").join(links, "node").select("source", F.col("next").alias("node")).distinct()
+        fanned = frontier.select("source", "node").join(chunks, "node").select(
+            "source", "node", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+        )
+        step = fanned.join(chunked, ["node", "chunk"]).select("source", F.col("next").alias("node")).distinct()
         new = step.join(seen.select("source", "node"), ["source", "node"], "left_anti")
         frontier = storage.materialize(new.withColumn("hops", F.lit(hop)), "reach")
         seen = seen.unionByName(frontier)

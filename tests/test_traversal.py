@@ -53,5 +53,6 @@ def test_components_random_graph(spark):
 def test_reach_counts_first_hops(spark):
     rows = [(1, [2, 3]), (2, [4]), (3, [4, 1]), (4, [5]), (5, [6]), (8, [])]
     sources = spark.createDataFrame([(1,), (8,), (99,), (6,)], "user_id bigint")
-    got = {(r.user_id, r.hops): r.users for r in traversal.reach(graph_df(spark, rows), sources, 3).collect()}
-    assert got == {(1, 1): 2, (1, 2): 1, (1, 3): 1}
+    for tile in (1024, 1):
+        got = {(r.user_id, r.hops): r.users for r in traversal.reach(graph_df(spark, rows), sources, 3, tile).collect()}
+        assert got == {(1, 1): 2, (1, 2): 1, (1, 3): 1}
