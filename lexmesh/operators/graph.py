@@ -300,6 +300,24 @@ def most_listed(graph: DataFrame, k: int = 100) -> DataFrame:
     return top.select(F.col("id").alias("user_id"), "lists", "entries", rank.alias("rank"))
 
 
+def line_pair_volume(graph: DataFrame, k: int = 100) -> DataFrame:
+    """``file_name, line_no, user_id, entries, pair_rows, share, rank``: the
+    ``k`` lines that expand into the most pairs, with their share of all pair
+    rows; ties go to the earlier file and line.
+
+    The total is a scalar subquery and the ranking a bounded top-k, so only
+    ``k`` rows per task move before the final ranking.
+    """
+    d = F.size("friends").cast("bigint")
+    lines = graph.select("file_name", "line_no", "user_id", d.alias("entries"), (d * (d - 1)).alias("pair_rows"))
+    total = lines.agg(F.sum("pair_rows")).scalar()
+    order = [F.desc("pair_rows"), F.asc("file_name"), F.asc("line_no")]
+    top = lines.orderBy(*order).limit(k)
+    rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
+    share = (F.col("pair_rows").cast("double") / total.cast("double")).alias("share")
+    return top.select("file_name", "line_no", "user_id", "entries", "pair_rows", share, rank.alias("rank"))
+
+
 def nodes(graph: DataFrame) -> DataFrame:
     """``id``: every distinct id that is a user or an entry of a row."""
     ids = graph.select(F.explode(F.concat(F.array("user_id"), "friends")).alias("id"))

@@ -96,3 +96,23 @@ def duplicate_lines(corpus: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.count_distinct("value").alias("distinct_values")
     )
     return grouped.where(F.col("copies") > 1)
+
+
+def file_profile(corpus: DataFrame) -> DataFrame:
+    """Per stored file: rows, distinct line numbers, blank lines, lines holding
+    a CR, lines starting with a byte-order mark, the longest line in
+    characters, and the number of ``space`` tokens.
+
+    One aggregate keyed by file; the numbers size the tokenizing work per file
+    (one book file can hold a large share of a corpus) before a count runs.
+    """
+    value = F.col("value")
+    return corpus.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("line_no").alias("distinct_lines"),
+        F.count(F.when(value == "", F.lit(1))).alias("blank_lines"),
+        F.count(F.when(F.instr(value, "\r") > 0, F.lit(1))).alias("cr_lines"),
+        F.count(F.when(value.startswith("\ufeff"), F.lit(1))).alias("bom_lines"),
+        F.max(F.length(value)).cast("bigint").alias("longest_line"),
+        F.sum(F.size(tok.space_tokens(value))).cast("bigint").alias("space_tokens"),
+    )

@@ -345,6 +345,21 @@ def most_listed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.most_listed(_graph(spark, data_dir), MOST_LISTED)
 
 
+PAIR_VOLUME_BY_LINE_SQL = graph_sql(f"""
+SELECT file_name, line_no, user_id, len(friends) AS entries,
+       len(friends) * (len(friends) - 1) AS pair_rows,
+       CAST(len(friends) * (len(friends) - 1) AS DOUBLE)
+         / CAST(sum(len(friends) * (len(friends) - 1)) OVER () AS DOUBLE) AS share,
+       row_number() OVER (ORDER BY len(friends) * (len(friends) - 1) DESC, file_name, line_no) AS rank
+FROM valid QUALIFY rank <= {MOST_LISTED}
+""")
+
+
+def pair_volume_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hundred lines that expand into the most pairs, with their share."""
+    return g.line_pair_volume(_graph(spark, data_dir), MOST_LISTED)
+
+
 GRAPH_SUMMARY_SQL = graph_sql("""
 SELECT (SELECT count(*) FROM valid) AS valid_lines,
        (SELECT count(*) FROM adjacency_lines) - (SELECT count(*) FROM valid) AS malformed_lines,

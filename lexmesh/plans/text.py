@@ -207,6 +207,22 @@ def corpus_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.duplicate_lines(_corpus(spark, data_dir))
 
 
+CORPUS_FILE_PROFILE_SQL = """
+SELECT file_name, count(*) AS lines, count(DISTINCT line_no) AS distinct_lines,
+       count(*) FILTER (WHERE value = '') AS blank_lines,
+       count(*) FILTER (WHERE strpos(value, chr(13)) > 0) AS cr_lines,
+       count(*) FILTER (WHERE starts_with(value, chr(65279))) AS bom_lines,
+       max(length(value)) AS longest_line,
+       sum(len(string_split_regex(regexp_replace(value, '\\r$', ''), '[\\r ]'))) AS space_tokens
+FROM corpus_lines GROUP BY file_name
+"""
+
+
+def corpus_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored file: line counts by kind, longest line and space-token count."""
+    return words.file_profile(_corpus(spark, data_dir))
+
+
 # --- approximate ------------------------------------------------------------
 
 
