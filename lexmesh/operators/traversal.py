@@ -93,20 +93,32 @@ def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g
     """
     links = g.edges(graph).select(F.col("user_id").alias("node"), F.col("friend_id").alias("next")).distinct()
     degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    chunks = degree.select("node", F.ceil(F.col("degree") / F.lit(tile)).cast("int").alias("chunks"))
-    chunked = links.join(chunks, "node").select(
-        "node", "next", F.pmod(F.xxhash64("next"), F.col("chunks")).cast("int").alias("chunk")
+    chunks = storage.materialize(
+        degree.select("node", F.ceil(F.col("degree") / F.lit(tile)).cast("int").alias("chunks")), "reach-chunks"
+    )
+    # Each link carries the chunk count of the node it leads to, so a new
+    # frontier row knows how many chunks to fan out to without another join.
+    chunked = (
+        links.join(chunks, "node")
+        .select("node", "next", F.pmod(F.xxhash64("next"), F.col("chunks")).cast("int").alias("chunk"))
+        .join(chunks.select(F.col("node").alias("next"), F.col("chunks").alias("next_chunks")), "next", "left")
+        .select("node", "chunk", "next", F.coalesce("next_chunks", F.lit(0)).alias("next_chunks"))
     )
     chunked = storage.materialize(chunked, "reach-links")
-    chunks = storage.materialize(chunks, "reach-chunks")
     src = sources.select(F.col("user_id").alias("source")).distinct()
-    seen = storage.materialize(src.select("source", F.col("source").alias("node"), F.lit(0).alias("hops")), "reach")
+    start = src.join(chunks.select(F.col("node").alias("source"), "chunks"), "source", "left").select(
+        "source", F.col("source").alias("node"), F.coalesce("chunks", F.lit(0)).alias("chunks"), F.lit(0).alias("hops")
+    )
+    seen = storage.materialize(start, "reach")
     frontier = seen
     for hop in range(1, max_hops + 1):
-        fanned = frontier.select("source", "node").join(chunks, "node").select(
+        # nodes without out-links have no chunk and fan out to nothing
+        fanned = frontier.where(F.col("chunks") > 0).select(
             "source", "node", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
         )
-        step = fanned.join(chunked, ["node", "chunk"]).select("source", F.col("next").alias("node")).distinct()
+        step = fanned.join(chunked, ["node", "chunk"]).select(
+            "source", F.col("next").alias("node"), F.col("next_chunks").alias("chunks")
+        ).distinct()
         new = step.join(seen.select("source", "node"), ["source", "node"], "left_anti")
         frontier = storage.materialize(new.withColumn("hops", F.lit(hop)), "reach")
         seen = seen.unionByName(frontier)
