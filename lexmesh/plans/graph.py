@@ -9,6 +9,8 @@ statement.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,16 +213,23 @@ FROM lists
 """)
 
 
-def _requested_candidates(spark: SparkSession, data_dir: str):
+class _Requested(NamedTuple):
+    graph: DataFrame
+    users: DataFrame
+    members: DataFrame
+    candidates: DataFrame
+
+
+def _requested_candidates(spark: SparkSession, data_dir: str) -> _Requested:
     graph = _graph(spark, data_dir)
     users = _requested(spark, data_dir)
     members = g.memberships(graph)
-    return graph, users, members, g.candidates_for_users(graph, users, members)
+    return _Requested(graph, users, members, g.candidates_for_users(graph, users, members))
 
 
 def candidates_for_requested_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, candidate_id, mutual_count`` for requested users, before any cut."""
-    return _requested_candidates(spark, data_dir)[3]
+    return _requested_candidates(spark, data_dir).candidates
 
 
 def recommend_friends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +281,8 @@ FROM requested u WHERE u.user_id NOT IN (SELECT user_id FROM cands)
 def requests_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, reason``: requested users with no candidate, ``unknown`` or
     ``no_candidates``."""
-    graph, users, _, cands = _requested_candidates(spark, data_dir)
-    return rec.without_recommendations(graph, users, cands)
+    req = _requested_candidates(spark, data_dir)
+    return rec.without_recommendations(req.graph, req.users, req.candidates)
 
 
 REQUEST_ANSWERS_SQL = graph_sql("""
@@ -300,9 +309,8 @@ GROUP BY r.user_id, r.candidate_id, r.rank
 def recommendation_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, candidate_id, rank, via``: the list owners that connect each
     requested user to each of their top-ten candidates."""
-    graph, users, members, cands = _requested_candidates(spark, data_dir)
-    ranked = g.rank_candidates(cands, TOP_K)
-    return rec.explanations(members, ranked)
+    req = _requested_candidates(spark, data_dir)
+    return rec.explanations(req.members, g.rank_candidates(req.candidates, TOP_K))
 
 
 # --- profiles and audits ----------------------------------------------------

@@ -114,15 +114,18 @@ def apply_word_batch(table: VersionedTable, batch_id: int, lines: DataFrame) ->
     return True
 
 
-def _batch_ids(lines: DataFrame, seconds: int) -> tuple[DataFrame, list[int]]:
+def batch_ids(lines: DataFrame, seconds: int) -> list[int]:
+    """Ids of the arrival windows of ``seconds`` that hold lines, ascending.
+
+    Only these ids (one per window, so a few hundred at most) reach the driver.
+    """
     batch = F.floor(F.unix_micros("ingested_at") / F.lit(seconds * 1_000_000)).cast("bigint")
-    tagged = lines.withColumn("batch_id", batch)
-    ids = [int(r["batch_id"]) for r in tagged.select("batch_id").distinct().orderBy("batch_id").collect()]
-    return tagged, ids
+    return [int(r["b"]) for r in lines.select(batch.alias("b")).distinct().orderBy("b").collect()]
 
 
-def _batch_lines(lines: DataFrame, batch_id: int, seconds: int) -> DataFrame:
-    # A range on ingested_at reaches the Parquet scan as a pushed filter.
+def batch_lines(lines: DataFrame, batch_id: int, seconds: int) -> DataFrame:
+    """The lines of one arrival window; the range on ``ingested_at`` reaches
+    the Parquet scan as a pushed filter."""
     start = F.timestamp_micros(F.lit(batch_id * seconds * 1_000_000))
     end = F.timestamp_micros(F.lit((batch_id + 1) * seconds * 1_000_000))
     return lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
@@ -137,13 +140,11 @@ def word_count_upsert(spark: SparkSession, data_dir: str, batch_seconds: int = W
     """Applies ``corpus_lines`` in weekly batches of ``ingested_at`` to a stored
     count table and returns the final table (``word, n``).
 
-    Only the list of batch ids (one per week) reaches the driver.
     """
     corpus = tables.corpus_lines(spark, data_dir)
     table = VersionedTable(spark, storage.fresh_dir(spark, "word-count-upsert"), COUNTS_SCHEMA)
-    _, ids = _batch_ids(corpus, batch_seconds)
-    for b in ids:
-        apply_word_batch(table, b, _batch_lines(corpus, b, batch_seconds))
+    for b in batch_ids(corpus, batch_seconds):
+        apply_word_batch(table, b, batch_lines(corpus, b, batch_seconds))
     return table.current()
 
 
@@ -206,7 +207,6 @@ def recommendation_refresh(spark: SparkSession, data_dir: str, batch_seconds: in
     returns the final stored top ten of every user."""
     lines = tables.adjacency_lines(spark, data_dir)
     store = RecommendationStore(spark, storage.fresh_dir(spark, "recommendation-refresh"))
-    _, ids = _batch_ids(lines, batch_seconds)
-    for b in ids:
-        apply_graph_batch(store, b, _batch_lines(lines, b, batch_seconds))
+    for b in batch_ids(lines, batch_seconds):
+        apply_graph_batch(store, b, batch_lines(lines, b, batch_seconds))
     return store.top.current()

@@ -56,7 +56,7 @@ def test_top_words_is_a_bounded_top_k(spark):
 
 def test_batch_range_reaches_the_scan(spark):
     lines = tables.corpus_lines(spark, data_dir("sf0.001"))
-    plan = plan_of(incremental._batch_lines(lines, 2900, incremental.WEEK_SECONDS))
+    plan = plan_of(incremental.batch_lines(lines, 2900, incremental.WEEK_SECONDS))
     assert "PushedFilters: [IsNotNull(ingested_at), GreaterThanOrEqual(ingested_at" in plan
 
 
