@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from lexmesh import storage
 
-LONG_LIST = 4096
-TILE = 1024
+LONG_LIST = 512
+TILE = 256
 
 
 def edges(graph: DataFrame) -> DataFrame:
