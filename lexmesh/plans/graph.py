@@ -267,7 +267,7 @@ def recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten of every user with a candidate, written as a Parquet table and read back."""
     ranked = g.rank_candidates(g.candidates(_graph(spark, data_dir)), TOP_K)
     path = storage.fresh_dir(spark, "recommend-all-users")
-    ranked.write.mode("overwrite").parquet(path)
+    ranked.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -6,9 +6,11 @@ batch is copy-on-write:
 
 * a batch whose id is not above the last committed id is skipped, so applying
   the same batch twice changes nothing;
-* a stop between writing a snapshot and its marker leaves the old version
-  current; rerunning the batch rewrites the same snapshot path;
-* resuming after a stop starts from the last committed batch.
+* a stop between writing a snapshot and its commit leaves the old version
+  current; rerunning the batch writes a new attempt, and the cut-short one is
+  never read;
+* resuming after a stop starts from the last committed batch;
+* nothing is deleted or overwritten (see :class:`lexmesh.storage.AppendLog`).
 
 Two stored results are kept this way:
 
@@ -46,48 +48,41 @@ TOP_SCHEMA = "user_id bigint, candidate_id bigint, mutual_count bigint, rank big
 class VersionedTable:
     """A table stored as one snapshot per applied batch, under ``root``.
 
-    ``root/data/batch_id=<id>`` holds the snapshot after batch ``<id>``;
-    ``root/commits/batch_id=<id>`` marks it complete.
+    Snapshots live in an :class:`~lexmesh.storage.AppendLog` keyed by
+    ``batch_id``; the current table is the snapshot of the highest committed
+    batch. Nothing is overwritten: a rerun batch writes a new attempt.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str | StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.log = storage.AppendLog(spark, self.root, "batch_id")
         self._last: int | None = None
         self._known = False
 
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
     def last_batch(self) -> int | None:
         """Id of the last committed batch, or None before the first.
 
-        Read from the commit markers once per handle, then kept up to date by
+        Read from the commit log once per handle, then kept up to date by
         :meth:`commit`; a new handle on the same folder resumes from disk.
         """
         if not self._known:
-            commits = self._read(f"{self.root}/commits")
-            row = None if commits is None else commits.agg(F.max("batch_id").alias("b")).first()
-            self._last = None if row is None or row["b"] is None else int(row["b"])
+            self._last = self.log.last()
             self._known = True
         return self._last
 
     def current(self) -> DataFrame:
         """The snapshot of the last committed batch (empty before the first)."""
         last = self.last_batch()
-        if last is None:
+        path = None if last is None else self.log.path_of(last)
+        if path is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/data/batch_id={last}")
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def commit(self, batch_id: int, snapshot: DataFrame) -> None:
-        """Writes ``snapshot`` as the version of ``batch_id`` and marks it committed."""
-        snapshot.write.mode("overwrite").parquet(f"{self.root}/data/batch_id={batch_id}")
-        marker = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch"))
-        marker.write.mode("overwrite").parquet(f"{self.root}/commits/batch_id={batch_id}")
+        """Writes ``snapshot`` as the version of ``batch_id`` and commits it."""
+        self.log.write(batch_id, snapshot)
         if self._last is None or batch_id > self._last:
             self._last = batch_id
         self._known = True
@@ -152,17 +147,16 @@ def word_count_upsert(spark: SparkSession, data_dir: str, batch_seconds: int = W
 
 
 class RecommendationStore:
-    """Applied adjacency rows and the current top ten per user, under ``root``.
+    """Applied adjacency lines and the current top ten per user, under ``root``.
 
-    ``root/graph/batch_id=<id>`` holds the valid rows of each batch,
-    ``root/entries/batch_id=<id>`` their list entries (see
+    Append logs keyed by ``batch_id`` hold each batch's valid rows
+    (``graph``), their list entries (``entries``, see
     :func:`lexmesh.operators.graph.entry_rows`; a line is named by
-    ``batch_id, row_id``), ``root/quarantine/batch_id=<id>`` the malformed
-    rows, and ``root/top`` is a :class:`VersionedTable` of
-    ``user_id, candidate_id, mutual_count, rank``.
+    ``batch_id, row_id``) and its malformed rows (``quarantine``); ``top`` is a
+    :class:`VersionedTable` of ``user_id, candidate_id, mutual_count, rank``.
 
     Each batch appends its own rows and entries; nothing already applied is
-    rewritten except the top-ten snapshot.
+    rewritten, and only the top-ten snapshot is written whole.
     """
 
     LINE_KEYS = ("batch_id", "row_id")
@@ -170,11 +164,13 @@ class RecommendationStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.graph = storage.AppendLog(spark, f"{self.root}/graph")
+        self.entries = storage.AppendLog(spark, f"{self.root}/entries")
+        self.quarantine = storage.AppendLog(spark, f"{self.root}/quarantine")
         self.top = VersionedTable(spark, f"{self.root}/top", TOP_SCHEMA)
 
     def entries_until(self, batch_id: int) -> DataFrame:
-        rows = self.spark.read.parquet(f"{self.root}/entries")
-        return rows.where(F.col("batch_id") <= batch_id)
+        return self.entries.read().where(F.col("batch_id") <= batch_id)
 
 
 def affected_users(rows: DataFrame) -> DataFrame:
@@ -189,11 +185,11 @@ def apply_graph_batch(store: RecommendationStore, batch_id: int, lines: DataFram
         return False
     classified = adjacency.classify(lines.select("file_name", "line_no", "value"))
     bad = classified.where(F.col("reason").isNotNull()).select("file_name", "line_no", "value", "reason")
-    bad.write.mode("overwrite").parquet(f"{store.root}/quarantine/batch_id={batch_id}")
+    store.quarantine.write(batch_id, bad)
     rows = classified.where(F.col("reason").isNull()).select(*adjacency.GRAPH_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{store.root}/graph/batch_id={batch_id}")
-    new_rows = store.spark.read.parquet(f"{store.root}/graph/batch_id={batch_id}")
-    g.entry_rows(new_rows).write.mode("overwrite").parquet(f"{store.root}/entries/batch_id={batch_id}")
+    # Row ids are taken from the written rows, so they are fixed once written.
+    new_rows = store.spark.read.parquet(store.graph.write(batch_id, rows))
+    store.entries.write(batch_id, g.entry_rows(new_rows))
     changed = affected_users(new_rows)
     members = store.entries_until(batch_id)
     fresh = g.rank_candidates(g.candidates_for_users(None, changed, members, store.LINE_KEYS), k)

@@ -110,11 +110,12 @@ def word_count_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_count_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores space-token counts as ``word<TAB>n`` part files and reads them back.
 
-    The store replaces earlier output at its path.
+    The counts are stored as a new run of a store folder, which replaces the
+    store's earlier output for every reader (see :func:`textfiles.store_counts`).
     """
-    path = storage.fresh_dir(spark, "word-count-sink")
-    textfiles.write_counts(_space_counts(spark, data_dir), path)
-    return textfiles.read_counts(spark, path)
+    root = storage.fresh_dir(spark, "word-count-sink")
+    textfiles.store_counts(_space_counts(spark, data_dir), root)
+    return textfiles.read_counts(spark, textfiles.current_run(spark, root))
 
 
 WORD_COUNT_SINK_SQL = WORD_COUNT_SQL
@@ -138,7 +139,7 @@ def word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     padded = counts.select(F.lit("padded").alias("style"), formats.padded_line("word", "n").alias("line"), "word")
     path = storage.fresh_dir(spark, "word-count-report")
     report = colon.unionByName(padded).sortWithinPartitions("style", "word")
-    report.select("style", "line").write.mode("overwrite").partitionBy("style").option("lineSep", "\n").text(path)
+    report.select("style", "line").write.partitionBy("style").option("lineSep", "\n").text(path)
     back = spark.read.option("lineSep", "\n").text(path)
     colon_back = back.where(F.col("style") == "colon").select(
         "style",

@@ -49,6 +49,9 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
-    """Writes the malformed rows to a Parquet table at ``path`` and returns it."""
-    quarantine(lines).write.mode("overwrite").parquet(path)
+    """Writes the malformed rows to a new Parquet table at ``path`` and returns it.
+
+    ``path`` must not exist yet; nothing is overwritten.
+    """
+    quarantine(lines).write.parquet(path)
     return lines.sparkSession.read.parquet(path)

@@ -3,6 +3,11 @@
 Text is the only file format of the word-count and recommendation reports:
 lines end in LF, words are written verbatim (no quoting or escaping), and the
 text writer of Spark writes one part file per task.
+
+Writers never replace existing files: a target folder must be new. Output
+that is "replaced" on every run is kept as successive runs of an
+:class:`~lexmesh.storage.AppendLog` keyed by ``run``, whose latest committed
+run is the current output (:func:`new_run`, :func:`current_run`).
 """
 
 from __future__ import annotations
@@ -11,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmesh.functions import formats
+from lexmesh.storage import AppendLog
 
 
 def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
@@ -26,8 +32,31 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Writes one text line per row, replacing what was at ``path``."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    """Writes one text line per row into the new folder ``path``."""
+    lines.select(F.col(column).alias("value")).write.option("lineSep", "\n").text(path)
+
+
+def new_run(spark: SparkSession, root: str) -> tuple[AppendLog, int, str, str]:
+    """Reserves the next run below ``root``: ``(log, run, folder, attempt)``.
+
+    Write the run's files into ``folder``, then call ``log.commit(run,
+    attempt)``; from then on the run is the current output of ``root``.
+    """
+    log = AppendLog(spark, root, "run")
+    last = log.last()
+    run = 0 if last is None else last + 1
+    folder, attempt = log.reserve(run)
+    return log, run, folder, attempt
+
+
+def current_run(spark: SparkSession, root: str) -> str:
+    """Folder of the latest committed run below ``root``."""
+    log = AppendLog(spark, root, "run")
+    last = log.last()
+    path = None if last is None else log.path_of(last)
+    if path is None:
+        raise FileNotFoundError(f"no committed output below {root}")
+    return path
 
 
 def write_stand_in_files(corpus: DataFrame, path: str) -> None:
@@ -42,15 +71,14 @@ def write_stand_in_files(corpus: DataFrame, path: str) -> None:
         .repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "value")
-        .write.mode("overwrite")
-        .partitionBy("file_name")
+        .write.partitionBy("file_name")
         .option("lineSep", "\n")
         .text(path)
     )
 
 
 def write_counts(counts: DataFrame, path: str, ordered: bool = False) -> None:
-    """Stores ``word, n`` as ``word<TAB>n`` text part files, replacing older output.
+    """Stores ``word, n`` as ``word<TAB>n`` text part files in the new folder ``path``.
 
     With ``ordered`` the part files hold the words in UTF-8 byte order across
     files (a range-partitioned sort); otherwise each file is sorted on its own,
@@ -61,6 +89,15 @@ def write_counts(counts: DataFrame, path: str, ordered: bool = False) -> None:
     write_lines(lines, path)
 
 
+def store_counts(counts: DataFrame, root: str, ordered: bool = False) -> str:
+    """Stores the counts as a new run below ``root``, which becomes the current
+    output, and returns the run's folder; earlier runs are kept, unread."""
+    log, run, folder, attempt = new_run(counts.sparkSession, root)
+    write_counts(counts, folder, ordered)
+    log.commit(run, attempt)
+    return folder
+
+
 def read_counts(spark: SparkSession, path: str) -> DataFrame:
     """Reads ``word<TAB>n`` part files back as ``word STRING, n BIGINT``.
 

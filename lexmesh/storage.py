@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -51,6 +53,72 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class AppendLog:
+    """Outputs keyed by an integer id, written at most once per id as seen by
+    readers, and never deleted or overwritten.
+
+    Every write goes to a new attempt folder,
+    ``root/data/<key>=<id>/attempt=<a>``; after it completes, a commit row
+    ``(<key>, attempt)`` is appended to ``root/commits``. Readers take, per id,
+    the smallest committed attempt, so an attempt cut short by a failure is
+    never read, a replayed id (after a restart) is read once, and the highest
+    committed id is the current one. Cleaning up superseded attempts is left
+    to the operator; the library removes nothing it did not create in the
+    same run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str = "batch_id"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+
+    def reserve(self, key_value: int) -> tuple[str, str]:
+        """A new attempt folder for ``key_value``: ``(path, attempt)``."""
+        attempt = "a" + uuid.uuid4().hex
+        return f"{self.root}/data/{self.key}={key_value}/attempt={attempt}", attempt
+
+    def commit(self, key_value: int, attempt: str) -> None:
+        row = self.spark.range(1).select(
+            F.lit(key_value).cast("bigint").alias(self.key), F.lit(attempt).alias("attempt")
+        )
+        row.write.mode("append").parquet(f"{self.root}/commits")
+
+    def write(self, key_value: int, df: DataFrame) -> str:
+        """Writes ``df`` as Parquet for ``key_value`` and commits it; returns the path."""
+        path, attempt = self.reserve(key_value)
+        df.write.parquet(path)
+        self.commit(key_value, attempt)
+        return path
+
+    def chosen(self) -> DataFrame:
+        """``<key>, attempt``: the attempt read for each committed id."""
+        try:
+            commits = self.spark.read.parquet(f"{self.root}/commits")
+        except AnalysisException:
+            return self.spark.createDataFrame([], f"{self.key} bigint, attempt string")
+        return commits.groupBy(self.key).agg(F.min("attempt").alias("attempt"))
+
+    def last(self) -> int | None:
+        """The highest committed id, or None before the first commit."""
+        row = self.chosen().agg(F.max(self.key).alias("m")).first()
+        return None if row is None or row["m"] is None else int(row["m"])
+
+    def path_of(self, key_value: int) -> str | None:
+        """Folder of the attempt read for ``key_value``, if it is committed."""
+        row = self.chosen().where(F.col(self.key) == key_value).first()
+        return None if row is None else f"{self.root}/data/{self.key}={key_value}/attempt={row['attempt']}"
+
+    def read(self) -> DataFrame | None:
+        """Parquet rows of every committed id, with the ``<key>`` column; None
+        before the first commit."""
+        chosen = self.chosen()
+        if chosen.isEmpty():
+            return None
+        reader = self.spark.read.option("basePath", f"{self.root}/data")
+        data = reader.parquet(f"{self.root}/data")
+        return data.join(chosen, [self.key, "attempt"], "left_semi").drop("attempt")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder if it is unset."""
     sc = spark.sparkContext

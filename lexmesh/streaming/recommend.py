@@ -8,8 +8,8 @@
 * :func:`start_request_answers` answers requests as they stream in against a
   table of every user's top-ten list computed once from the graph. Repeated
   request ids are dropped by streaming de-duplication (state keyed by
-  ``request_id``, spread over the shuffle partitions), and answers are written
-  to ``sink/batch_id=<id>``, replaced on replay.
+  ``request_id``, spread over the shuffle partitions), and answers go to an
+  append log keyed by the micro-batch id, read once per id.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ def recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_all_lists(graph: DataFrame, path: str, k: int = TOP_K) -> DataFrame:
     """Writes ``user_id, recommendations`` of every user with a candidate."""
-    rec.top_lists(g.rank_candidates(g.candidates(graph), k)).write.mode("overwrite").parquet(path)
+    rec.top_lists(g.rank_candidates(g.candidates(graph), k)).write.parquet(path)
     return graph.sparkSession.read.parquet(path)
 
 
@@ -80,6 +80,8 @@ def start_request_answers(
 ) -> StreamingQuery:
     """Starts answering the requests at ``source`` from the lists at ``lists_path``."""
 
+    log = storage.AppendLog(spark, sink)
+
     def answer(batch: DataFrame, batch_id: int) -> None:
         # Only the lists of this micro-batch's users are read into the join:
         # the semi-join keeps the small side as the build side, so the lists
@@ -87,7 +89,7 @@ def start_request_answers(
         users = batch.where(F.col("user_id").isNotNull()).select("user_id").distinct()
         lists = spark.read.parquet(lists_path).join(users, "user_id", "left_semi")
         answers = rec.request_answers(batch, lists)
-        answers.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        log.write(batch_id, answers)
 
     requests = read_stream(spark, source, max_files_per_trigger).select("request_id", "user_id")
     fresh = requests.dropDuplicates(["request_id"])
@@ -97,8 +99,15 @@ def start_request_answers(
     return writer.start()
 
 
+ANSWER_SCHEMA = "request_id bigint, user_id bigint, recommendations array<bigint>"
+
+
 def read_answers(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("request_id", "user_id", "recommendations")
+    """``request_id, user_id, recommendations`` of every committed micro-batch."""
+    rows = storage.AppendLog(spark, sink).read()
+    if rows is None:
+        return spark.createDataFrame([], ANSWER_SCHEMA)
+    return rows.select("request_id", "user_id", "recommendations")
 
 
 def request_answers_stream(spark: SparkSession, data_dir: str) -> DataFrame:

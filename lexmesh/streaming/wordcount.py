@@ -3,9 +3,10 @@
 Both queries read corpus lines as a Parquet file stream and keep their
 results in a sink table written from ``foreachBatch``:
 
-* each micro-batch writes its rows to ``sink/batch_id=<id>``, replacing that
-  folder, so a micro-batch replayed after a failure writes the same rows again
-  instead of adding them twice;
+* each micro-batch writes its rows to an append log keyed by the micro-batch
+  id (:class:`lexmesh.storage.AppendLog`), and readers take one committed
+  attempt per id, so a micro-batch replayed after a failure is not counted
+  twice and nothing is overwritten;
 * the aggregation state and the source offsets live in the checkpoint folder,
   so a restarted query continues where the last committed micro-batch ended;
 * in update mode a row carries the key's running value, so the current table
@@ -33,6 +34,9 @@ LATE_AFTER_SECONDS = 48 * 3600
 # watermark only bounds the state; the lateness rule itself is the filter.
 WATERMARK_DELAY = "4 days"
 
+COUNT_SCHEMA = "word string, n bigint"
+DAILY_SCHEMA = "window_start timestamp, word string, n bigint"
+
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files at ``path`` (a file, folder or glob) as a stream."""
@@ -43,9 +47,11 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _batch_writer(sink: str):
+def _batch_writer(spark: SparkSession, sink: str):
+    log = storage.AppendLog(spark, sink)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        log.write(batch_id, batch)
 
     return write
 
@@ -55,15 +61,20 @@ def _start(updates: DataFrame, sink: str, checkpoint: str, name: str, available_
         updates.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(sink))
+        .foreachBatch(_batch_writer(updates.sparkSession, sink))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
-def latest(spark: SparkSession, sink: str, keys: Sequence[str], value: str = "n") -> DataFrame:
-    """Current rows of an update-mode sink: the newest value per key."""
-    rows = spark.read.parquet(sink)
+def latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, value: str = "n") -> DataFrame:
+    """Current rows of an update-mode sink: the newest value per key.
+
+    ``schema`` describes the result, which is empty before the first commit.
+    """
+    rows = storage.AppendLog(spark, sink).read()
+    if rows is None:
+        return spark.createDataFrame([], schema)
     return rows.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
@@ -133,7 +144,7 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = storage.fresh_dir(spark, "word-count-stream")
     source = tables.stream_path(data_dir, tables.CORPUS_LINES)
     start_word_count(spark, source, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
-    return latest(spark, f"{root}/sink", ["word"])
+    return latest(spark, f"{root}/sink", ["word"], COUNT_SCHEMA)
 
 
 def word_count_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +153,4 @@ def word_count_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     root = storage.fresh_dir(spark, "word-count-windowed-stream")
     source = tables.stream_path(data_dir, tables.CORPUS_LINES)
     start_windowed_count(spark, source, f"{root}/sink", f"{root}/checkpoint").awaitTermination()
-    return latest(spark, f"{root}/sink", ["window_start", "word"])
+    return latest(spark, f"{root}/sink", ["window_start", "word"], DAILY_SCHEMA)

@@ -62,5 +62,18 @@ def test_refresh_equals_full_recompute(spark):
     graph = adjacency.graph_rows(lines_df(spark, values))
     expected = rows_of(g.rank_candidates(g.candidates(graph), 10))
     assert rows_of(store.top.current()) == expected
-    bad = spark.read.parquet(f"{store.root}/quarantine").count()
-    assert bad == 2
+    assert store.quarantine.read().count() == 2
+
+
+def test_append_log_reads_one_committed_attempt_per_id(spark):
+    log = storage.AppendLog(spark, storage.fresh_dir(spark, "test-log"))
+    assert log.read() is None and log.last() is None
+    rows = spark.createDataFrame([(1,), (2,)], "x bigint")
+    log.write(0, rows)
+    log.write(0, rows)  # a replayed id
+    path, _ = log.reserve(1)
+    rows.write.parquet(path)  # an attempt cut short before its commit
+    log.write(2, rows.limit(1))
+    got = sorted((r.batch_id, r.x) for r in log.read().collect())
+    assert got == [(0, 1), (0, 2), (2, 1)]
+    assert log.last() == 2

@@ -48,7 +48,7 @@ def test_word_count_stream_restarts_without_loss(spark):
     stage(spark, f"{root}/in", rows[200:], CORPUS, "part3")
     q = wstream.start_word_count(spark, f"{root}/in/*", f"{root}/sink", f"{root}/cp", max_files_per_trigger=1)
     q.awaitTermination()
-    got = rows_of(wstream.latest(spark, f"{root}/sink", ["word"]))
+    got = rows_of(wstream.latest(spark, f"{root}/sink", ["word"], wstream.COUNT_SCHEMA))
     whole = rows_of(words.word_count(spark.createDataFrame(rows, CORPUS), tok.SPACE))
     assert got == whole
 
@@ -61,7 +61,8 @@ def test_windowed_stream_drops_late_and_undated_lines(spark):
         stage(spark, f"{root}/in", rows[k * 100 : (k + 1) * 100], CORPUS, f"part{k}")
     q = wstream.start_windowed_count(spark, f"{root}/in/*", f"{root}/sink", f"{root}/cp", max_files_per_trigger=1)
     q.awaitTermination()
-    got = {(r.window_start, r.word): r.n for r in wstream.latest(spark, f"{root}/sink", ["window_start", "word"]).collect()}
+    daily = wstream.latest(spark, f"{root}/sink", ["window_start", "word"], wstream.DAILY_SCHEMA)
+    got = {(r.window_start, r.word): r.n for r in daily.collect()}
     expected = {}
     for _, _, value, written, ingested in rows:
         if written is None:

@@ -91,16 +91,20 @@ def test_duplicate_lines(spark):
     assert got == Counter({("f", 1, 2, 1): 1, ("g", 1, 3, 2): 1})
 
 
-def test_count_sink_round_trip_and_overwrite(spark):
+def test_count_store_round_trip_and_replacement(spark):
     tricky = ["", '"hi"', "a\tb", "b\r", "x,y", "﻿bom", "é"]
     counts = spark.createDataFrame([(w, i + 1) for i, w in enumerate(tricky)], "word string, n bigint")
-    path = storage.fresh_dir(spark, "test-sink")
-    textfiles.write_counts(counts, path)
-    textfiles.write_counts(counts, path)
-    back = {(r.word, r.n) for r in textfiles.read_counts(spark, path).collect()}
+    root = storage.fresh_dir(spark, "test-sink")
+    first = textfiles.store_counts(counts, root)
+    back = {(r.word, r.n) for r in textfiles.read_counts(spark, textfiles.current_run(spark, root)).collect()}
     assert back == {(w, i + 1) for i, w in enumerate(tricky)}
-    textfiles.write_counts(counts.limit(0), path)
-    assert textfiles.read_counts(spark, path).count() == 0
+    # a second store replaces the first for readers; the first stays on disk
+    textfiles.store_counts(counts.limit(2), root)
+    assert textfiles.read_counts(spark, textfiles.current_run(spark, root)).count() == 2
+    assert textfiles.read_counts(spark, first).count() == len(tricky)
+    # plain writers never replace an existing folder
+    with pytest.raises(Exception):
+        textfiles.write_counts(counts, first)
 
 
 def test_report_formats(spark):
