@@ -59,6 +59,7 @@ class VersionedTable:
         self.schema = schema
         self.log = storage.AppendLog(spark, self.root, "batch_id")
         self._last: int | None = None
+        self._path: str | None = None
         self._known = False
 
     def last_batch(self) -> int | None:
@@ -75,16 +76,19 @@ class VersionedTable:
     def current(self) -> DataFrame:
         """The snapshot of the last committed batch (empty before the first)."""
         last = self.last_batch()
-        path = None if last is None else self.log.path_of(last)
+        if self._path is None and last is not None:
+            self._path = self.log.path_of(last)
+        path = self._path
         if path is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(path)
 
     def commit(self, batch_id: int, snapshot: DataFrame) -> None:
         """Writes ``snapshot`` as the version of ``batch_id`` and commits it."""
-        self.log.write(batch_id, snapshot)
+        path = self.log.write(batch_id, snapshot)
         if self._last is None or batch_id > self._last:
             self._last = batch_id
+            self._path = path
         self._known = True
 
     def is_applied(self, batch_id: int) -> bool:
@@ -98,11 +102,19 @@ class VersionedTable:
 def apply_word_batch(table: VersionedTable, batch_id: int, lines: DataFrame) -> bool:
     """Adds the space-token counts of ``lines`` into ``table``.
 
+    Returns False when the batch was applied before and nothing changed.
+    """
+    return apply_count_delta(table, batch_id, words.word_count(lines, tok.SPACE))
+
+
+def apply_count_delta(table: VersionedTable, batch_id: int, counts: DataFrame) -> bool:
+    """Adds precomputed ``word, n`` counts of one batch into ``table``.
+
     Returns False when the batch was applied before and nothing changed.
     """
     if table.is_applied(batch_id):
         return False
-    delta = words.word_count(lines, tok.SPACE).withColumnRenamed("n", "dn")
+    delta = counts.select("word", F.col("n").alias("dn"))
     merged = table.current().join(delta, "word", "full_outer")
     total = (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("bigint")
     table.commit(batch_id, merged.select("word", total.alias("n")))
@@ -138,8 +150,18 @@ def word_count_upsert(spark: SparkSession, data_dir: str, batch_seconds: int = W
     """
     corpus = tables.corpus_lines(spark, data_dir)
     table = VersionedTable(spark, storage.fresh_dir(spark, "word-count-upsert"), COUNTS_SCHEMA)
-    for b in batch_ids(corpus, batch_seconds):
-        apply_word_batch(table, b, batch_lines(corpus, b, batch_seconds))
+    # The arriving batches are staged in one pass: the counts of every batch,
+    # partitioned by batch, so each upsert reads only its own partition.
+    batch = F.floor(F.unix_micros("ingested_at") / F.lit(batch_seconds * 1_000_000)).cast("bigint")
+    tokens = corpus.select(batch.alias("batch_id"), F.explode(tok.space_tokens("value")).alias("word"))
+    staged_path = storage.fresh_dir(spark, "word-count-batches")
+    tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n")).write.partitionBy("batch_id").parquet(
+        staged_path
+    )
+    staged = spark.read.parquet(staged_path)
+    ids = [int(r["batch_id"]) for r in staged.select("batch_id").distinct().orderBy("batch_id").collect()]
+    for b in ids:
+        apply_count_delta(table, b, staged.where(F.col("batch_id") == b).drop("batch_id"))
     return table.current()
 
 
