@@ -212,6 +212,11 @@ def apply_graph_batch(store: RecommendationStore, batch_id: int, lines: DataFram
     # Row ids are taken from the written rows, so they are fixed once written.
     new_rows = store.spark.read.parquet(store.graph.write(batch_id, rows))
     store.entries.write(batch_id, g.entry_rows(new_rows))
+    if store.top.last_batch() is None:
+        # The first batch changes every user, so expanding its lines directly
+        # is cheaper than the per-user path below, with the same result.
+        store.top.commit(batch_id, g.rank_candidates(g.candidates(new_rows), k))
+        return True
     changed = affected_users(new_rows)
     members = store.entries_until(batch_id)
     fresh = g.rank_candidates(g.candidates_for_users(None, changed, members, store.LINE_KEYS), k)
