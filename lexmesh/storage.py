@@ -117,10 +117,3 @@ class AppendLog:
         reader = self.spark.read.option("basePath", f"{self.root}/data")
         data = reader.parquet(f"{self.root}/data")
         return data.join(chosen, [self.key, "attempt"], "left_semi").drop("attempt")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared folder if it is unset."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{shared_dir(spark)}/lexmesh/rdd-checkpoints")
