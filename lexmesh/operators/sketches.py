@@ -16,7 +16,8 @@ import sys
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,19 +51,24 @@ def _misra_gries(counts: Counter, counters: int) -> Counter:
 
 
 def _summaries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
         total = 0
         for batch in batches:
-            toks = batch["word"]
+            toks = batch.column(0)
             total += len(toks)
-            counts.update(toks.value_counts().to_dict())
+            found = pc.value_counts(toks)
+            counts.update(dict(zip(found.field("values").to_pylist(), found.field("counts").to_pylist())))
             if len(counts) > 8 * counters:
                 counts = _misra_gries(counts, counters)
         summary = _misra_gries(counts, counters)
-        rows = [(w, int(c), 0) for w, c in summary.items()]
-        rows.append((None, 0, total))
-        yield pd.DataFrame(rows, columns=["word", "c", "tokens"])
+        words = [*summary.keys(), None]
+        kept = [*summary.values(), 0]
+        tokens = [0] * len(summary) + [total]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words, pa.string()), pa.array(kept, pa.int64()), pa.array(tokens, pa.int64())],
+            names=["word", "c", "tokens"],
+        )
 
     return summarize
 
@@ -81,12 +87,12 @@ def heavy_hitters(
     ``[c(w) - error * N, c(w)]``. ``error`` sets the number of counters per
     summary, ``ceil(1 / error)``.
 
-    Tokens are summarised inside each task (pandas over Arrow batches, memory
-    bounded by the counters); only the summaries are shuffled.
+    Tokens are summarised inside each task (Arrow batches, memory bounded by
+    the counters); only the summaries are shuffled.
     """
     counters = int(-(-1 // error))
     toks = words.tokenize(lines, rule, keep=())
-    summaries = toks.mapInPandas(_summaries(counters), "word string, c long, tokens long")
+    summaries = toks.mapInArrow(_summaries(counters), "word string, c long, tokens long")
     # One shuffle merges the summaries; the null word carries the token total.
     combined = summaries.groupBy("word").agg(F.sum("c").alias("c"), F.sum("tokens").alias("tokens"))
     merged = combined.where(F.col("word").isNotNull())
