@@ -228,7 +228,7 @@ def corpus_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``tokenizer, distinct_words``: HyperLogLog estimates, 2% standard error."""
+    """``tokenizer, distinct_words``: HyperLogLog estimates, 1% standard error."""
     return sketches.approx_vocabulary_size(_corpus(spark, data_dir))
 
 
