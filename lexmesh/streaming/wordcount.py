@@ -10,7 +10,11 @@ results in a sink table written from ``foreachBatch``:
 * the aggregation state and the source offsets live in the checkpoint folder,
   so a restarted query continues where the last committed micro-batch ended;
 * in update mode a row carries the key's running value, so the current table
-  is the row of the highest ``batch_id`` per key (:func:`latest`).
+  is the row of the highest ``batch_id`` per key (:func:`latest`);
+* every ``compact_every`` micro-batches the current table is written as a
+  snapshot keyed by the micro-batch id (:func:`compact`), and readers take the
+  newest snapshot plus the updates after it, so reading does not grow with the
+  age of the stream. Older folders are left in place, never deleted.
 """
 
 from __future__ import annotations
@@ -47,21 +51,35 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def _batch_writer(spark: SparkSession, sink: str):
+COMPACT_EVERY = 100
+
+
+def _batch_writer(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, compact_every: int):
     log = storage.AppendLog(spark, sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write(batch_id, batch)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, sink, keys, schema)
 
     return write
 
 
-def _start(updates: DataFrame, sink: str, checkpoint: str, name: str, available_now: bool) -> StreamingQuery:
+def _start(
+    updates: DataFrame,
+    sink: str,
+    checkpoint: str,
+    name: str,
+    available_now: bool,
+    keys: Sequence[str],
+    schema: str,
+    compact_every: int,
+) -> StreamingQuery:
     writer = (
         updates.writeStream.queryName(name)
         .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(updates.sparkSession, sink))
+        .foreachBatch(_batch_writer(updates.sparkSession, sink, keys, schema, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -72,12 +90,29 @@ def latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, val
 
     ``schema`` describes the result, which is empty before the first commit.
     """
+    snapshots = storage.AppendLog(spark, f"{sink}/snapshots")
+    since = snapshots.last()
     rows = storage.AppendLog(spark, sink).read()
+    if since is not None:
+        base = spark.read.parquet(snapshots.path_of(since)).withColumn("batch_id", F.lit(since))
+        # the pushed-down filter on the partition column skips older folders
+        rows = base if rows is None else base.unionByName(rows.where(F.col("batch_id") > since))
     if rows is None:
         return spark.createDataFrame([], schema)
     return rows.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
 
 
+def compact(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, value: str = "n") -> int | None:
+    """Writes the current rows of ``sink`` as a snapshot at its last committed
+    micro-batch and returns that id (None when nothing is committed)."""
+    last = storage.AppendLog(spark, sink).last()
+    if last is None:
+        return None
+    current = latest(spark, sink, keys, schema, value)
+    storage.AppendLog(spark, f"{sink}/snapshots").write(last, current.select(*keys, value))
+    return last
+
+
 def running_counts(lines: DataFrame) -> DataFrame:
     """Streaming ``word, n`` of space tokens."""
     toks = lines.select(F.explode(tok.space_tokens("value")).alias("word"))
@@ -91,10 +126,11 @@ def start_word_count(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Starts the running space-token count of the lines at ``source``."""
     updates = running_counts(read_stream(spark, source, max_files_per_trigger))
-    return _start(updates, sink, checkpoint, "word_count_stream", available_now)
+    return _start(updates, sink, checkpoint, "word_count_stream", available_now, ["word"], COUNT_SCHEMA, compact_every)
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:
@@ -116,6 +152,7 @@ def start_windowed_count(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Starts the per-day whitespace-token count of the lines at ``source``.
 
@@ -123,7 +160,8 @@ def start_windowed_count(
     dropped.
     """
     updates = daily_counts(read_stream(spark, source, max_files_per_trigger))
-    return _start(updates, sink, checkpoint, "word_count_windowed_stream", available_now)
+    keys = ["window_start", "word"]
+    return _start(updates, sink, checkpoint, "word_count_windowed_stream", available_now, keys, DAILY_SCHEMA, compact_every)
 
 
 # Once the stream has read the whole table, the sinks hold these results.

@@ -53,6 +53,20 @@ def test_word_count_stream_restarts_without_loss(spark):
     assert got == whole
 
 
+def test_compaction_keeps_the_running_counts(spark):
+    root = storage.fresh_dir(spark, "test-compact")
+    rows = corpus_rows(3, 240)
+    for k in range(4):
+        stage(spark, f"{root}/in", rows[k * 60 : (k + 1) * 60], CORPUS, f"part{k}")
+    q = wstream.start_word_count(
+        spark, f"{root}/in/*", f"{root}/sink", f"{root}/cp", max_files_per_trigger=1, compact_every=2
+    )
+    q.awaitTermination()
+    assert storage.AppendLog(spark, f"{root}/sink/snapshots").last() == 3
+    got = rows_of(wstream.latest(spark, f"{root}/sink", ["word"], wstream.COUNT_SCHEMA))
+    assert got == rows_of(words.word_count(spark.createDataFrame(rows, CORPUS), tok.SPACE))
+
+
 def test_windowed_stream_drops_late_and_undated_lines(spark):
     root = storage.fresh_dir(spark, "test-win-stream")
     rows = corpus_rows(2, 300)
