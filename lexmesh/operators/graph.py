@@ -18,10 +18,10 @@ spread over the cluster by line (:func:`spread`) and expanded by two
 generators fused with the partial aggregate of the counts. Lists longer than
 ``long_list`` are cut into tiles of ``tile`` entries and the tile pairs are
 spread over the cluster before they are expanded, so one celebrity list never
-lands on a single task. Aggregates
-shuffle on the full pair key, and the exclusion anti-join reuses that
-partitioning. No step broadcasts data whose size is not known: small sides
-become broadcasts only through adaptive execution, from measured sizes.
+lands on a single task. Aggregates shuffle on the full pair key, and the
+exclusion anti-join reuses that partitioning. No step forces a broadcast: Spark broadcasts a side only when
+its size, estimated from the files it reads or measured at run time by
+adaptive execution, is under the broadcast threshold.
 """
 
 from __future__ import annotations
