@@ -66,3 +66,21 @@ def test_single_user_filter_precedes_the_expansion(spark):
     gen = plan.index("Generate posexplode")
     contains = plan.index("array_contains")
     assert contains > gen
+
+
+def test_pair_expansion_is_spread_and_long_lists_tiled(spark):
+    from lexmesh.operators import graph as g
+    from lexmesh.sources import adjacency
+
+    rows = adjacency.graph_rows(tables.adjacency_lines(spark, data_dir("sf0.001")))
+    plan = plan_of(g.pairs(rows))
+    # one explicit exchange spreads the short lists, one spreads the tiles
+    assert plan.count("REPARTITION_BY_NUM") == 2
+    # two generators per short list; two to pair the chunks and two per tile
+    assert plan.count("Generate posexplode") == 6
+
+
+def test_selected_user_join_keys_on_the_chunk(spark):
+    plan = plan_of(graph.candidates_for_requested_users(spark, data_dir("sf0.001")))
+    assert "Generate explode(sequence(0, (chunks" in plan
+    assert "[row_id#" in plan and "chunk#" in plan
