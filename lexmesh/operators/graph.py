@@ -33,6 +33,21 @@ from lexmesh import storage
 
 LONG_LIST = 512
 TILE = 256
+# A line is cut into at most this many chunks, so its tiles number at most the
+# square of it; longer lines get wider chunks. This keeps the tile rows built
+# inside the line's own task linear in the line's length.
+MAX_CHUNKS = 64
+
+
+def chunk_width(size: Column, tile: int) -> Column:
+    """Entries per chunk for a line of ``size`` entries: ``tile``, or wider so
+    that the line has at most :data:`MAX_CHUNKS` chunks."""
+    return F.greatest(F.lit(tile), F.ceil(size / F.lit(MAX_CHUNKS))).cast("int")
+
+
+def chunk_count(size: Column, tile: int) -> Column:
+    """Number of chunks of a line of ``size`` entries (at least one)."""
+    return F.greatest(F.lit(1), F.ceil(size / chunk_width(size, tile))).cast("int")
 
 
 def edges(graph: DataFrame) -> DataFrame:
@@ -66,10 +81,11 @@ def _list_pairs(rows: DataFrame) -> DataFrame:
 def _tile_pairs(rows: DataFrame, tile: int) -> DataFrame:
     parts = _shuffle_partitions(rows)
     size = F.size("friends")
-    # Guarded so that the expression is safe on any row: the optimizer may
-    # evaluate it before the length filter, and sequence(0, -1) runs backwards.
-    chunk_ids = F.sequence(F.lit(0), F.greatest(F.lit(0), ((size - 1) / F.lit(tile)).cast("int")))
-    chunks = F.transform(chunk_ids, lambda k: F.slice("friends", k * tile + 1, F.lit(tile)))
+    width = chunk_width(size, tile)
+    # chunk_count is at least one, so the sequence never runs backwards, even
+    # if the optimizer evaluates it before the length filter.
+    chunk_ids = F.sequence(F.lit(0), chunk_count(size, tile) - 1)
+    chunks = F.transform(chunk_ids, lambda k: F.slice("friends", k * width + 1, width))
     by_chunk = rows.select(
         "file_name", "line_no", chunks.alias("chunks")
     ).select("file_name", "line_no", F.posexplode("chunks").alias("ci", "a"), "chunks")
@@ -123,19 +139,23 @@ def entry_rows(graph: DataFrame, tile: int = TILE) -> DataFrame:
     """``row_id, owner_id, pos, id, chunk, chunks``: one row per list entry.
 
     ``row_id`` tells lines apart, repeated lines included. Entries are grouped
-    into chunks of ``tile`` positions (``chunk``), and ``chunks`` is the number
-    of chunks of the entry's line, so that a join on the line can also key on
-    the chunk and a long line is split over many tasks.
+    into chunks of ``tile`` positions, wider for lines of more than
+    ``tile * MAX_CHUNKS`` entries (``chunk``), and ``chunks`` is the number of
+    chunks of the entry's line, so that a join on the line can also key on the
+    chunk and a long line is split over many tasks.
     """
     size = F.size("friends")
     tagged = graph.select(
         F.monotonically_increasing_id().alias("row_id"),
         F.col("user_id").alias("owner_id"),
         "friends",
-        F.greatest(F.lit(1), F.ceil(size / F.lit(tile))).cast("int").alias("chunks"),
+        chunk_count(size, tile).alias("chunks"),
+        chunk_width(size, tile).alias("width"),
+    )
+    out = tagged.select("row_id", "owner_id", "chunks", "width", F.posexplode("friends").alias("pos", "id"))
+    return out.select(
+        "row_id", "owner_id", "pos", "id", (F.col("pos") / F.col("width")).cast("int").alias("chunk"), "chunks"
     )
-    out = tagged.select("row_id", "owner_id", "chunks", F.posexplode("friends").alias("pos", "id"))
-    return out.withColumn("chunk", (F.col("pos") / F.lit(tile)).cast("int"))
 
 
 def memberships(graph: DataFrame, tile: int = TILE) -> DataFrame:

@@ -94,7 +94,7 @@ def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g
     links = g.edges(graph).select(F.col("user_id").alias("node"), F.col("friend_id").alias("next")).distinct()
     degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
     chunks = storage.materialize(
-        degree.select("node", F.ceil(F.col("degree") / F.lit(tile)).cast("int").alias("chunks")), "reach-chunks"
+        degree.select("node", g.chunk_count(F.col("degree"), tile).alias("chunks")), "reach-chunks"
     )
     # Each link carries the chunk count of the node it leads to, so a new
     # frontier row knows how many chunks to fan out to without another join.

@@ -162,3 +162,23 @@ def test_profiles(spark):
     assert canon == {1: (2, [1, 2]), 3: (0, []), 4: (1, [5])}
     top = [tuple(r) for r in g.most_listed(graph, 2).collect()]
     assert top == [(1, 1, 1, 1), (2, 1, 2, 2)]
+
+
+def test_wide_chunks_on_a_long_made_up_line(spark):
+    # 200 entries with tile 1 exceed 64 chunks, so chunks widen to 4 entries
+    rnd = random.Random(21)
+    rows = [(1, [rnd.randint(0, 60) for _ in range(200)]), (2, [5, 7, 9]), (5, [1, 2])]
+    df = spark.createDataFrame(
+        [("w", i, u, f) for i, (u, f) in enumerate(rows)],
+        "file_name string, line_no bigint, user_id bigint, friends array<bigint>",
+    )
+    expected_pairs = Counter()
+    for _, friends in rows:
+        for i, j in itertools.permutations(range(len(friends)), 2):
+            expected_pairs[(friends[i], friends[j])] += 1
+    assert rows_of(g.pairs(df, 10, 1)) == expected_pairs
+    chosen = spark.createDataFrame([(u,) for u in (5, 7, 30, 60)], "user_id bigint")
+    full = {t for t in brute_candidates(rows) if t[0] in (5, 7, 30, 60)}
+    members = g.memberships(df, 1)
+    assert members.agg(F.max("chunks")).first()[0] == 50
+    assert {tuple(r) for r in g.candidates_for_users(df, chosen, members).collect()} == full
