@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame operators: word counts, sketches, graph pairs and
+candidates, ranking and reports, traversals."""

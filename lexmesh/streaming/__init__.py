@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: running and per-day word counts, recommendations
+kept current, and request answering."""
