@@ -91,6 +91,7 @@ def test_cut_at_ten_breaks_ties_numerically(spark):
 
 
 def random_rows(seed: int, n_rows: int, max_len: int, ids: int):
+    """Made-up lists with repeats, self-loops and empty lists."""
     rnd = random.Random(seed)
     rows = []
     for _ in range(n_rows):

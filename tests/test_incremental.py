@@ -53,7 +53,7 @@ def test_refresh_equals_full_recompute(spark):
     for _ in range(45):
         d = rnd.randint(0, 6)
         values.append(f"{rnd.randint(0, 25)}\t" + ",".join(str(rnd.randint(0, 25)) for _ in range(d)))
-    values += ["bad line", "3\t1,,2"]
+    values += ["bad line", "3\t1,,2"]  # made-up malformed lines
     store = incremental.RecommendationStore(spark, storage.fresh_dir(spark, "test-refresh"))
     for b, start in enumerate(range(0, len(values), 10)):
         chunk = lines_df(spark, values[start : start + 10], start)

@@ -24,6 +24,7 @@ T0 = dt.datetime(2026, 9, 1)
 
 
 def corpus_rows(seed: int, n: int):
+    """Made-up corpus lines with odd whitespace, late and undated rows."""
     rnd = random.Random(seed)
     out = []
     for i in range(n):
@@ -91,6 +92,7 @@ def test_windowed_stream_drops_late_and_undated_lines(spark):
 
 
 def adjacency_rows(seed: int, n: int):
+    """Made-up adjacency lines, a few of them deliberately broken."""
     rnd = random.Random(seed)
     out = []
     for i in range(n):

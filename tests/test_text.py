@@ -25,7 +25,8 @@ def corpus(spark, text: str, name: str = "f.txt"):
     return spark.createDataFrame(rows, CORPUS_SCHEMA)
 
 
-# Whole-file inputs and the counts each rule gives (space, whitespace, space_lf).
+# Made-up whole-file inputs, odd whitespace included, and the counts each rule
+# gives (space, whitespace, space_lf).
 CASES = [
     ("a b a\n", {"a": 2, "b": 1}, {"a": 2, "b": 1}, {"a": 2, "b": 1}),
     ("A a a,\n", {"A": 1, "a": 1, "a,": 1}, {"A": 1, "a": 1, "a,": 1}, {"A": 1, "a": 1, "a,": 1}),
