@@ -37,6 +37,12 @@ def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.corpus_lines(spark, data_dir)
 
 
+def _corpus_unspread(spark: SparkSession, data_dir: str) -> DataFrame:
+    # For jobs that shuffle by file at once, spreading the scan first would
+    # only add a shuffle.
+    return tables.read_table(spark, data_dir, tables.CORPUS_LINES, tables.CORPUS_COLUMNS)
+
+
 def _space_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(_corpus(spark, data_dir), tok.SPACE)
 
@@ -61,7 +67,7 @@ def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     is dropped, and file identity is gone.
     """
     path = storage.fresh_dir(spark, "text-scan")
-    textfiles.write_stand_in_files(_corpus(spark, data_dir), path)
+    textfiles.write_stand_in_files(_corpus_unspread(spark, data_dir), path)
     return textfiles.read_lines(spark, path)
 
 
@@ -205,7 +211,7 @@ FROM corpus_lines GROUP BY file_name, line_no HAVING count(*) > 1
 
 def corpus_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name, line_no, copies, distinct_values`` for lines delivered twice or more."""
-    return words.duplicate_lines(_corpus(spark, data_dir))
+    return words.duplicate_lines(_corpus_unspread(spark, data_dir))
 
 
 CORPUS_FILE_PROFILE_SQL = """
