@@ -84,3 +84,21 @@ def test_selected_user_join_keys_on_the_chunk(spark):
     plan = plan_of(graph.candidates_for_requested_users(spark, data_dir("sf0.001")))
     assert "Generate explode(sequence(0, (chunks" in plan
     assert "[row_id#" in plan and "chunk#" in plan
+
+
+def test_scan_spread_only_when_splits_are_few(spark):
+    from lexmesh import storage
+
+    parallelism = spark.sparkContext.defaultParallelism
+    many = storage.fresh_dir(spark, "test-many-splits")
+    # made-up lines in many files, each file large enough to be its own split
+    rows = spark.range(parallelism * 20000).selectExpr("'f' AS file_name", "id AS line_no", "repeat('x', 300) AS value")
+    rows.repartition(parallelism * 2).write.parquet(many)
+    scan = spark.read.parquet(many)
+    if scan.rdd.getNumPartitions() >= parallelism:
+        assert "Exchange" not in plan_of(tables.with_min_partitions(scan))
+    one = storage.fresh_dir(spark, "test-one-split")
+    rows.coalesce(1).write.parquet(one)
+    single = spark.read.parquet(one)
+    assert single.rdd.getNumPartitions() == 1
+    assert "RoundRobinPartitioning" in plan_of(tables.with_min_partitions(single))
