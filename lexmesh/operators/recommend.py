@@ -1,9 +1,10 @@
 """Friend recommendations: top candidates, per-user lists, reports, answers.
 
 Ranked candidates come from :func:`lexmesh.operators.graph.rank_candidates`
-(``user_id, candidate_id, mutual_count, rank``). Everything here works on at
-most ``k`` rows per user, so the per-user lists it gathers are bounded by
-``k`` whatever the size of the graph.
+(``user_id, candidate_id, mutual_count, rank``). The per-user lists gathered
+here hold at most ``k`` ids whatever the size of the graph; only
+:func:`explanations` gathers more, the connecting owners of each ranked pair,
+which is its output.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from lexmesh.functions import formats
 from lexmesh.operators import graph as g
 
 
-
 def _empty_ids():
     return F.array().cast("array<bigint>")
 
