@@ -1,7 +1,7 @@
 """Graph traversals: connected components and bounded-hop reach.
 
 Both are iterative DataFrame jobs driven by a short loop on the driver; the
-driver only reads one bit per round (whether anything changed). Each round's
+driver only reads a row count and a checksum per round. Each round's
 table is written to the shared folder and read back, which cuts the lineage so
 that plans stay small and a lost executor only recomputes one round.
 """
@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 from lexmesh import storage
 from lexmesh.operators import graph as g
 
-MAX_ROUNDS = 64
-
-
 def _undirected(graph: DataFrame) -> DataFrame:
     """Distinct links as ``hi, lo`` with ``hi > lo``; self-loops carry no link."""
     e = g.edges(graph).where(F.col("user_id") != F.col("friend_id"))
@@ -47,34 +44,38 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.unionByName(centre).distinct()
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    diff = a.join(b.withColumn("_b", F.lit(True)), ["hi", "lo"], "full_outer").where(
-        F.col("_b").isNull() | F.col("_a").isNull()
-    )
-    return diff.isEmpty()
+def _state(links: DataFrame) -> tuple:
+    """Row count and a checksum of the rows, to see whether a round changed any."""
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first())
 
 
-def connected_components(graph: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``user_id, component_id``: each node with the smallest id it reaches.
+def star_components(links: DataFrame) -> DataFrame:
+    """``hi, root``: every node with a smaller node in its component, and the
+    smallest node of that component.
 
-    Edge direction is ignored. Uses the alternating large-star / small-star
-    rounds of Kiveris et al., "Connected Components in MapReduce and Beyond"
-    (SoCC 2014), which converge in O(log^2 n) rounds; at the fixed point every
-    component is a star around its smallest id. Hot nodes are handled by the
-    partial ``min`` aggregate and by adaptive skew-join splitting.
+    ``links`` are distinct rows ``hi, lo`` with ``hi > lo``; direction carries no
+    meaning. Runs the alternating large-star / small-star rounds of Kiveris et
+    al., "Connected Components in MapReduce and Beyond" (SoCC 2014), until a
+    round changes nothing; at that point every component is a star around its
+    smallest node. Hot nodes are handled by the partial ``min`` aggregate and by
+    adaptive skew-join splitting.
     """
-    links = storage.materialize(_undirected(graph), "components")
-    for _ in range(max_rounds):
-        nxt = storage.materialize(_small_star(_large_star(links)), "components")
-        if _same(links.withColumn("_a", F.lit(True)), nxt):
-            links = nxt
+    links = storage.materialize(links, "components")
+    state = _state(links)
+    while state[0]:
+        links = storage.materialize(_small_star(_large_star(links)), "components")
+        before, state = state, _state(links)
+        if state == before:
             break
-        links = nxt
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    parent = _smallest_lower(links)
-    out = g.nodes(graph).join(parent.select(F.col("hi").alias("id"), "m"), "id", "left")
-    return out.select(F.col("id").alias("user_id"), F.coalesce("m", "id").alias("component_id"))
+    return links.select("hi", F.col("lo").alias("root"))
+
+
+def connected_components(graph: DataFrame) -> DataFrame:
+    """``user_id, component_id``: each node with the smallest id it reaches,
+    whatever the direction of the edges."""
+    parent = star_components(_undirected(graph))
+    out = g.nodes(graph).join(parent.select(F.col("hi").alias("id"), "root"), "id", "left")
+    return out.select(F.col("id").alias("user_id"), F.coalesce("root", "id").alias("component_id"))
 
 
 def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g.TILE) -> DataFrame:
