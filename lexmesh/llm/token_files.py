@@ -108,7 +108,7 @@ def _tokenize(docs: DataFrame, tokenizer_path: str, path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids.shared(tokenizer.value)
         for batch in batches:
-            ids = [x.astype("<u4").tobytes() for x in encoder.encode(batch["text"].to_pylist())]
+            ids = [x.astype("<u4").tobytes() for x in encoder.encode(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     coded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")

@@ -14,8 +14,11 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 
 # Latin letters with a one-letter lower case: A-Z to U+02AF without the signs
 # for multiplication and division and the dotted capital I.
@@ -23,7 +26,8 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ʯ"
 SPACE = " \n\r\t"
 _PIECES = re.compile(f"[{SPACE}]*[^{LETTERS}{SPACE}]*[{LETTERS}]+|[{SPACE}]*[^{LETTERS}{SPACE}]+|[{SPACE}]+")
 _OTHER = re.compile(f"[^ -~{SPACE}{LETTERS}]")
-MAX_PIECES = 1_500_000
+KEPT_PIECES = 300_000
+TEXTS_AT_ONCE = 500
 
 
 class _Numbers(dict):
@@ -43,30 +47,36 @@ class TokenIds:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
         self._numbers, self._ids, self._ends = _Numbers(), array("I"), array("q", [0])
 
     def _learn(self) -> None:
-        pieces = list(self._numbers)[len(self._ends) - 1 :] if len(self._numbers) >= len(self._ends) else []
+        """Encodes the pieces that have a number but no ids yet."""
+        pieces = list(islice(reversed(self._numbers), len(self._numbers) - len(self._ends) + 1))[::-1]
         for at in range(0, len(pieces), 1000):
             for encoding in self._tokenizer.encode_batch_fast(pieces[at : at + 1000], add_special_tokens=False):
                 self._ids.extend(encoding.ids)
                 self._ends.append(len(self._ids))
 
-    def encode(self, texts: list[str | None], end_id: int = 0) -> list[np.ndarray]:
+    def _forget(self) -> None:
+        """Keeps the pieces that came first, among which are the frequent ones."""
+        while len(self._numbers) > KEPT_PIECES:
+            self._numbers.popitem()
+        del self._ends[KEPT_PIECES + 1 :]
+        del self._ids[self._ends[-1] :]
+
+    def encode(self, texts: pa.Array, end_id: int = 0) -> Iterator[np.ndarray]:
         """The ids of each text (null: empty) as unsigned 32-bit integers, with
         ``end_id`` after them."""
-        if len(self._numbers) > MAX_PIECES:
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            yield from self._encode([t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()], end_id)
             self._forget()
+
+    def _encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         number = self._numbers.__getitem__
-        found = [
-            None if _OTHER.search(t) else np.fromiter(map(number, _PIECES.findall(t)), np.int64) for t in (t or "" for t in texts)
-        ]
+        found = [None if _OTHER.search(t) else np.fromiter(map(number, _PIECES.findall(t)), np.int64) for t in texts]
         self._learn()
-        ids, ends = np.frombuffer(self._ids, np.uint32) if self._ids else np.zeros(0, np.uint32), np.frombuffer(self._ends, np.int64)
-        return [self._join(p, ids, ends, end_id) if p is not None else self._whole(t, end_id) for p, t in zip(found, texts, strict=True)]
+        ids, ends = np.array(self._ids, np.uint32), np.array(self._ends, np.int64)
+        return [self._whole(t, end_id) if p is None else self._join(p, ids, ends, end_id) for p, t in zip(found, texts, strict=True)]
 
     def _whole(self, text: str, end_id: int) -> np.ndarray:
         return np.array([*self._tokenizer.encode(text, add_special_tokens=False).ids, end_id], np.uint32)

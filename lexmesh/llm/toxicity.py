@@ -32,7 +32,7 @@ BUCKETS = 1 << 18
 SAMPLE_ROWS = 20_000
 FEATURES = 2048
 LEAST_CHI_SQUARE = 16.0
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 _WORD = re.compile(r"\w+")
 
 
