@@ -72,13 +72,14 @@ def spread(graph: DataFrame) -> DataFrame:
     return graph.repartition(_shuffle_partitions(graph), F.xxhash64("file_name", "line_no"))
 
 
-def _list_pairs(rows: DataFrame) -> DataFrame:
+def _list_pairs(rows: DataFrame, both_ways: bool) -> DataFrame:
     first = rows.select(F.posexplode("friends").alias("i", "user_id"), "friends")
     second = first.select("i", "user_id", F.posexplode("friends").alias("j", "candidate_id"))
-    return second.where(F.col("i") != F.col("j")).select("user_id", "candidate_id")
+    wanted = F.col("i") != F.col("j") if both_ways else F.col("i") < F.col("j")
+    return second.where(wanted).select("user_id", "candidate_id")
 
 
-def _tile_pairs(rows: DataFrame, tile: int) -> DataFrame:
+def _tile_pairs(rows: DataFrame, tile: int, both_ways: bool) -> DataFrame:
     parts = _shuffle_partitions(rows)
     size = F.size("friends")
     width = chunk_width(size, tile)
@@ -90,33 +91,41 @@ def _tile_pairs(rows: DataFrame, tile: int) -> DataFrame:
         "file_name", "line_no", chunks.alias("chunks")
     ).select("file_name", "line_no", F.posexplode("chunks").alias("ci", "a"), "chunks")
     tiles = by_chunk.select("file_name", "line_no", "ci", "a", F.posexplode("chunks").alias("cj", "b"))
+    if not both_ways:
+        tiles = tiles.where(F.col("ci") <= F.col("cj"))
     # An explicit partition count keeps adaptive execution from packing the
     # small tile rows back into a few tasks.
     spread = tiles.repartition(parts, F.xxhash64("file_name", "line_no", "ci", "cj"))
     left = spread.select("ci", "cj", "b", F.posexplode("a").alias("p", "user_id"))
     right = left.select("ci", "cj", "p", "user_id", F.posexplode("b").alias("q", "candidate_id"))
-    different = (F.col("ci") != F.col("cj")) | (F.col("p") != F.col("q"))
+    inside = F.col("p") != F.col("q") if both_ways else F.col("p") < F.col("q")
+    different = (F.col("ci") != F.col("cj")) | inside
     return right.where(different).select("user_id", "candidate_id")
 
 
-def pairs(graph: DataFrame, long_list: int = LONG_LIST, tile: int = TILE) -> DataFrame:
-    """``user_id, candidate_id``: every ordered pair of positions of one list."""
+def pairs(graph: DataFrame, long_list: int = LONG_LIST, tile: int = TILE, both_ways: bool = True) -> DataFrame:
+    """``user_id, candidate_id``: every ordered pair of positions of one list;
+    only those with the earlier position first if not ``both_ways``."""
     size = F.size("friends")
-    short = _list_pairs(spread(graph.where(size <= long_list)))
-    long = _tile_pairs(graph.where(size > long_list), tile)
+    short = _list_pairs(spread(graph.where(size <= long_list)), both_ways)
+    long = _tile_pairs(graph.where(size > long_list), tile, both_ways)
     return short.unionByName(long)
 
 
 def mutual_counts(graph: DataFrame, long_list: int = LONG_LIST, tile: int = TILE) -> DataFrame:
     """``user_id, candidate_id, mutual_count`` for every co-listed ordered pair.
 
-    Pairs that are already friends are kept.
+    Pairs that are already friends are kept. Each pair is built and counted once
+    and then returned in both orders; an id listed twice pairs with itself, once
+    in each order.
     """
-    return (
-        pairs(graph, long_list, tile)
-        .groupBy("user_id", "candidate_id")
-        .agg(F.count(F.lit(1)).alias("mutual_count"))
-    )
+    once = pairs(graph, long_list, tile, both_ways=False)
+    a, b = F.least("user_id", "candidate_id"), F.greatest("user_id", "candidate_id")
+    counts = once.groupBy(a.alias("a"), b.alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    there, back = F.struct("a", "b", "n"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"), "n")
+    itself = F.struct("a", "b", (F.col("n") * 2).alias("n"))
+    orders = F.when(F.col("a") == F.col("b"), F.array(itself)).otherwise(F.array(there, back))
+    return counts.select(F.inline(orders).alias("user_id", "candidate_id", "mutual_count"))
 
 
 def _exclusions(graph: DataFrame) -> DataFrame:
@@ -334,7 +343,7 @@ def line_pair_volume(graph: DataFrame, k: int = 100) -> DataFrame:
     order = [F.desc("pair_rows"), F.asc("file_name"), F.asc("line_no")]
     top = lines.orderBy(*order).limit(k)
     rank = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    share = (F.col("pair_rows").cast("double") / total.cast("double")).alias("share")
+    share = F.coalesce(F.try_divide(F.col("pair_rows").cast("double"), total.cast("double")), F.lit(0.0)).alias("share")
     return top.select("file_name", "line_no", "user_id", "entries", "pair_rows", share, rank.alias("rank"))
 
 
@@ -366,3 +375,33 @@ def summary(classified: DataFrame) -> DataFrame:
     stacked = stacked.unionByName(ids, allowMissingColumns=True).unionByName(distinct_edges, allowMissingColumns=True)
     cols = ["valid_lines", "malformed_lines", "users", "ids", "edges", "distinct_edges", "pair_rows", "longest_list"]
     return stacked.agg(*[F.max(c).cast("bigint").alias(c) for c in cols])
+
+
+def connecting_lines(graph: DataFrame, asked: DataFrame) -> DataFrame:
+    """``user_id, candidate_id, friend_id, file_name, line_no, n``: for each
+    distinct pair of ``asked``, the lines that list both and whose user is thus a
+    mutual friend; ``n`` counts ordered pairs of positions over all copies of a line.
+
+    Lines are looked up by the rarer id of a pair, so a pair with a celebrity costs
+    no more than its other user.
+    """
+    line = ["file_name", "line_no", "friend_id"]
+    copies = graph.groupBy("file_name", "line_no", F.col("user_id").alias("friend_id"), "friends").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    entries = copies.select(*line, "copies", F.explode("friends").alias("id")).groupBy(*line, "copies", "id").agg(
+        F.count(F.lit(1)).alias("times")
+    )
+    lists = entries.groupBy("id").agg(F.count(F.lit(1)).alias("lists"))
+    pairs_asked = asked.select("user_id", "candidate_id").dropna().distinct()
+    sized = pairs_asked.join(lists.select(F.col("id").alias("user_id"), F.col("lists").alias("a")), "user_id").join(
+        lists.select(F.col("id").alias("candidate_id"), F.col("lists").alias("b")), "candidate_id"
+    )
+    first = F.when(F.col("a") <= F.col("b"), F.col("user_id")).otherwise(F.col("candidate_id"))
+    second = F.when(F.col("a") <= F.col("b"), F.col("candidate_id")).otherwise(F.col("user_id"))
+    wanted = sized.select("user_id", "candidate_id", first.alias("id"), second.alias("other"))
+    half = wanted.join(entries, "id").withColumnRenamed("times", "once")
+    both = half.join(entries.select(*line, "copies", F.col("id").alias("other"), "times"), [*line, "copies", "other"])
+    ordered = F.when(F.col("id") == F.col("other"), F.col("once") * (F.col("once") - 1)).otherwise(F.col("once") * F.col("times"))
+    found = both.groupBy("user_id", "candidate_id", *line).agg(F.sum(ordered * F.col("copies")).alias("n"))
+    return found.where(F.col("n") > 0).select("user_id", "candidate_id", "friend_id", "file_name", "line_no", "n")

@@ -80,3 +80,35 @@ def explanations(members: DataFrame, ranked: DataFrame) -> DataFrame:
     return top.join(via, ["user_id", "candidate_id"], "left").select(
         "user_id", "candidate_id", "rank", F.coalesce("via", _empty_ids()).alias("via")
     )
+
+
+def snapshot_changes(snapshots: DataFrame) -> DataFrame:
+    """``user_id, added, dropped, reordered``: users whose list differs between the
+    two latest ``taken_at``; without two snapshots there are no rows.
+
+    ``added`` and ``dropped`` keep the order of the new and the old list;
+    ``reordered`` tells whether ids in both lists changed places among themselves.
+    """
+    new_at = snapshots.agg(F.max("taken_at")).scalar()
+    old_at = snapshots.where(F.col("taken_at") < new_at).agg(F.max("taken_at")).scalar()
+    entry = F.struct("rank", "candidate_id")
+
+    def ids(taken_at):
+        # a set, since entries can be stored twice
+        return F.sort_array(F.collect_set(F.when(F.col("taken_at") == taken_at, entry)))["candidate_id"]
+
+    lists = (
+        snapshots.withColumns({"_new": new_at, "_old": old_at})
+        .where(F.col("_old").isNotNull() & (F.col("taken_at") >= F.col("_old")))
+        .groupBy("user_id")
+        .agg(ids(F.col("_new")).alias("new"), ids(F.col("_old")).alias("old"))
+    )
+    changed = lists.where(F.col("new") != F.col("old"))
+    common_new = F.filter("new", lambda x: F.array_contains("old", x))
+    common_old = F.filter("old", lambda x: F.array_contains("new", x))
+    return changed.select(
+        "user_id",
+        F.array_except("new", "old").alias("added"),
+        F.array_except("old", "new").alias("dropped"),
+        (common_new != common_old).alias("reordered"),
+    )

@@ -3,32 +3,21 @@
 * Distinct counts use Spark's HyperLogLog++ aggregate
   (``approx_count_distinct``): sketches merge in the partial aggregate, so the
   shuffle carries one small sketch per group and task instead of the values.
-* Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al.,
-  "Mergeable Summaries", PODS 2012). Each task summarises its own tokens with
-  at most ``counters`` counters; the summaries are summed per word across the
-  cluster and pruned once more. Every estimate undercounts by at most
-  ``N / (counters + 1)``, where ``N`` is the number of tokens.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``), which
+  also merges in the partial aggregate. Estimates may lie above or below the
+  exact count by a small share of all tokens.
 """
 
 from __future__ import annotations
 
-import sys
-from collections import Counter
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmesh.functions import tokens as tok
 from lexmesh.operators import words
 
-# The per-task summary function is shipped by value, so executors need no
-# installed copy of this package to run it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # 1% relative standard deviation keeps a 5% error bound at five sigma. There
 # are only three groups, so the larger sketch costs nothing.
 DEFAULT_RSD = 0.01
@@ -36,79 +25,28 @@ DEFAULT_RSD = 0.01
 
 def approx_vocabulary_size(lines: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
     """``tokenizer, distinct_words`` estimated per tokenization rule."""
-    return (
-        words.tagged_tokens(lines)
-        .groupBy("tokenizer")
-        .agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
-    )
-
-
-def _misra_gries(counts: Counter, counters: int) -> Counter:
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return Counter({w: c - cut for w, c in counts.items() if c > cut})
-
+    sizes = words.tagged_tokens(lines).groupBy("tokenizer")
+    return words.for_every_rule(sizes.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words")))
 
-def _summaries(counters: int):
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
-        total = 0
-        for batch in batches:
-            toks = batch.column(0)
-            total += len(toks)
-            found = pc.value_counts(toks)
-            counts.update(dict(zip(found.field("values").to_pylist(), found.field("counts").to_pylist())))
-            if len(counts) > 8 * counters:
-                counts = _misra_gries(counts, counters)
-        summary = _misra_gries(counts, counters)
-        words = [*summary.keys(), None]
-        kept = [*summary.values(), 0]
-        tokens = [0] * len(summary) + [total]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.string()), pa.array(kept, pa.int64()), pa.array(tokens, pa.int64())],
-            names=["word", "c", "tokens"],
-        )
 
-    return summarize
-
-
-def heavy_hitters(
-    lines: DataFrame,
-    rule: str = tok.WHITESPACE,
-    support: float = 0.005,
-    error: float = 0.0005,
-) -> DataFrame:
+def heavy_hitters(lines: DataFrame, rule: str = tok.WHITESPACE, support: float = 0.005, error: float = 0.0005) -> DataFrame:
     """``word, n``: words making up at least ``support`` of all tokens.
 
     Guarantees, with ``N`` tokens and exact count ``c(w)``: every word with
     ``c(w) >= support * N`` is reported; no word with
-    ``c(w) < (support - error) * N`` is; each ``n`` lies in
-    ``[c(w) - error * N, c(w)]``. ``error`` sets the number of counters per
-    summary, ``ceil(1 / error)``.
-
-    Tokens are summarised inside each task (Arrow batches, memory bounded by
-    the counters); only the summaries are shuffled.
+    ``c(w) < (support - 2 * error) * N`` is; each ``n`` is within ``error * N`` of
+    ``c(w)``. A sketch that tracks ``m`` items errs by less than ``3.5 / m`` of all
+    tokens, which sets its size.
     """
-    counters = int(-(-1 // error))
-    toks = words.tokenize(lines, rule, keep=())
-    summaries = toks.mapInArrow(_summaries(counters), "word string, c long, tokens long")
-    # One shuffle merges the summaries; the null word carries the token total.
-    combined = summaries.groupBy("word").agg(F.sum("c").alias("c"), F.sum("tokens").alias("tokens"))
-    merged = combined.where(F.col("word").isNotNull())
-    # Prune the merged summary back to `counters` counters: subtract the
-    # (counters + 1)-th largest count, found with a top-k that keeps only
-    # `counters + 1` rows per task. Both are scalar subqueries of one value.
-    cut = (
-        merged.orderBy(F.desc("c"))
-        .limit(counters + 1)
-        .agg(F.when(F.count(F.lit(1)) > counters, F.min("c")).otherwise(F.lit(0)))
-        .scalar()
+    tracked = max(math.ceil(3.5 / error), math.ceil(2 / (support - error)))
+    most = math.ceil(1 / (support - 2 * error)) + 1
+    found = words.tokenize(lines, rule, keep=()).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("tokens")
+    )
+    top = found.select(F.explode("top").alias("top"), "tokens")
+    return top.where(F.col("top.count") >= (support - error) * F.col("tokens")).select(
+        F.col("top.item").alias("word"), F.col("top.count").cast("double").alias("n")
     )
-    n_tokens = combined.where(F.col("word").isNull()).select("tokens").scalar()
-    estimate = F.col("c") - cut
-    keep = (estimate > 0) & (estimate >= (support - error) * n_tokens)
-    return merged.where(keep).select("word", estimate.cast("double").alias("n"))
 
 
 def candidate_counts(cands: DataFrame) -> DataFrame:

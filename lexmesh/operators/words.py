@@ -63,6 +63,12 @@ def tagged_tokens(lines: DataFrame, rules: tuple[str, ...] = tok.RULES) -> DataF
     return out.where((F.col("tokenizer") != tok.WHITESPACE) | (F.col("word") != ""))
 
 
+def for_every_rule(figures: DataFrame) -> DataFrame:
+    """``figures`` per ``tokenizer`` with a row of zeros for a rule without tokens."""
+    rules = figures.sparkSession.createDataFrame([(r,) for r in tok.RULES], "tokenizer string")
+    return rules.join(figures, "tokenizer", "left").fillna(0)
+
+
 def vocabulary_size(lines: DataFrame) -> DataFrame:
     """``tokenizer, tokens, distinct_words`` for each of the three rules.
 
@@ -70,9 +76,10 @@ def vocabulary_size(lines: DataFrame) -> DataFrame:
     aggregate of at most one row per word and rule.
     """
     per_word = tagged_tokens(lines).groupBy("tokenizer", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_word.groupBy("tokenizer").agg(
+    sizes = per_word.groupBy("tokenizer").agg(
         F.sum("n").cast("bigint").alias("tokens"), F.count(F.lit(1)).alias("distinct_words")
     )
+    return for_every_rule(sizes)
 
 
 def variant_diff(lines: DataFrame) -> DataFrame:
@@ -92,10 +99,10 @@ def variant_diff(lines: DataFrame) -> DataFrame:
 
 def duplicate_lines(corpus: DataFrame) -> DataFrame:
     """``file_name, line_no, copies, distinct_values`` for lines delivered twice or more."""
-    grouped = corpus.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.count_distinct("value").alias("distinct_values")
-    )
-    return grouped.where(F.col("copies") > 1)
+    keys = ["file_name", "line_no"]
+    repeated = corpus.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    # few lines are repeated, so only their texts need to meet
+    return corpus.join(repeated, keys).groupBy(*keys, "copies").agg(F.count_distinct("value").alias("distinct_values"))
 
 
 def file_profile(corpus: DataFrame) -> DataFrame:
@@ -116,3 +123,22 @@ def file_profile(corpus: DataFrame) -> DataFrame:
         F.max(F.length(value)).cast("bigint").alias("longest_line"),
         F.sum(F.size(tok.space_tokens(value))).cast("bigint").alias("space_tokens"),
     )
+
+
+def file_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
+    """``file_name, word, n, score, rank``: the ``k`` words that most set a file
+    apart, by ``n * ln(files / files with the word)``.
+
+    A line delivered twice counts once. Words of every file are left out; ties go
+    to the smaller word in byte order.
+    """
+    lines = corpus.select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
+    counts = tokenize(lines, tok.WHITESPACE, keep=("file_name",)).groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = corpus.agg(F.count_distinct("file_name")).scalar()
+    scored = counts.join(spread.where(F.col("files") < total), "word").withColumn(
+        "score", F.round(F.col("n") * F.ln(total / F.col("files")), 6)
+    )
+    order = Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word"))
+    ranked = scored.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= k).select("file_name", "word", "n", "score", F.col("rank").cast("bigint").alias("rank"))

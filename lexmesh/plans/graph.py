@@ -424,3 +424,45 @@ def approx_friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, candidates``: distinct candidates per user (no estimation error,
     so within any stated bound)."""
     return sketches.candidate_counts(g.candidates(_graph(spark, data_dir)))
+
+
+MUTUAL_FRIENDS_OF_PAIR_SQL = f"""
+WITH {_VALID_SQL}
+SELECT a.id AS user_id, b.id AS candidate_id, a.owner_id AS friend_id, v.file_name, v.line_no, count(*) AS n
+FROM (SELECT DISTINCT user_id, candidate_id FROM recommendation_questions WHERE candidate_id IS NOT NULL) q
+JOIN members a ON a.id = q.user_id
+JOIN members b ON b.id = q.candidate_id AND a.rid = b.rid AND a.pos <> b.pos
+JOIN valid v ON v.rid = a.rid
+GROUP BY ALL
+"""
+
+
+def mutual_friends_of_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, candidate_id, friend_id, file_name, line_no, n``: the mutual
+    friends of every pair that was asked about, and the lines that show them."""
+    rows = adjacency.graph_rows(tables.adjacency_lines(spark, data_dir))
+    return g.connecting_lines(rows, tables.recommendation_questions(spark, data_dir))
+
+
+RECOMMENDATION_CHANGES_SQL = """
+WITH nights AS (SELECT DISTINCT taken_at FROM recommendation_snapshots ORDER BY taken_at DESC LIMIT 2),
+span AS (SELECT min(taken_at) AS old_at, max(taken_at) AS new_at FROM nights HAVING count(*) = 2),
+entries AS (
+  SELECT DISTINCT user_id, candidate_id, rank, taken_at = new_at AS is_new
+  FROM recommendation_snapshots, span WHERE taken_at IN (old_at, new_at)),
+lists AS (
+  SELECT user_id,
+    coalesce(list(candidate_id ORDER BY rank, candidate_id) FILTER (WHERE is_new), []::BIGINT[]) AS new,
+    coalesce(list(candidate_id ORDER BY rank, candidate_id) FILTER (WHERE NOT is_new), []::BIGINT[]) AS old
+  FROM entries GROUP BY user_id)
+SELECT user_id, list_filter(new, lambda x: NOT list_contains(old, x)) AS added,
+  list_filter(old, lambda x: NOT list_contains(new, x)) AS dropped,
+  list_filter(new, lambda x: list_contains(old, x)) <> list_filter(old, lambda x: list_contains(new, x)) AS reordered
+FROM lists WHERE new <> old
+"""
+
+
+def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, added, dropped, reordered``: users whose stored top list changed
+    between the two latest snapshots."""
+    return rec.snapshot_changes(tables.recommendation_snapshots(spark, data_dir))

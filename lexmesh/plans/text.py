@@ -245,3 +245,24 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     reported.
     """
     return sketches.heavy_hitters(_corpus(spark, data_dir), tok.WHITESPACE, support=0.005, error=0.0005)
+
+
+FILE_KEYWORDS_SQL = r"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, value FROM corpus_lines),
+counts AS (
+  SELECT file_name, word, count(*) AS n FROM (
+    SELECT file_name, unnest(regexp_extract_all(value, '[^ \t\n\r\f]+')) AS word FROM lines) GROUP BY 1, 2),
+total AS (SELECT count(DISTINCT file_name) AS files FROM corpus_lines),
+scored AS (
+  SELECT file_name, word, n, round(n * ln(total.files / f.files), 6) AS score
+  FROM counts JOIN (SELECT word, count(*) AS files FROM counts GROUP BY 1) f USING (word), total
+  WHERE f.files < total.files)
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS rank FROM scored)
+WHERE rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``file_name, word, n, score, rank``: ten words that set each file apart."""
+    return words.file_keywords(_corpus(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Readers for the three raw input tables.
+"""Readers for the raw input tables.
 
 Each table is one Parquet dataset named ``<name>.parquet`` in a data folder.
 The readers select only the columns a job uses, so the scan reads no others
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 CORPUS_LINES = "corpus_lines"
 ADJACENCY_LINES = "adjacency_lines"
 RECOMMENDATION_REQUESTS = "recommendation_requests"
+RECOMMENDATION_SNAPSHOTS = "recommendation_snapshots"
+RECOMMENDATION_QUESTIONS = "recommendation_questions"
 
 CORPUS_COLUMNS = ("file_name", "line_no", "value", "written_at", "ingested_at")
 ADJACENCY_COLUMNS = ("file_name", "line_no", "value", "ingested_at")
@@ -72,3 +74,13 @@ def adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """``request_id, user_id, requested_at``: one row per client request."""
     return read_table(spark, data_dir, RECOMMENDATION_REQUESTS, REQUEST_COLUMNS)
+
+
+def recommendation_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``taken_at, user_id, candidate_id, rank``: stored top lists, one row per entry."""
+    return read_table(spark, data_dir, RECOMMENDATION_SNAPSHOTS, ("taken_at", "user_id", "candidate_id", "rank"))
+
+
+def recommendation_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, candidate_id``: pairs of users that someone asked about."""
+    return read_table(spark, data_dir, RECOMMENDATION_QUESTIONS, ("user_id", "candidate_id"))

@@ -32,8 +32,16 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Writes one text line per row into the new folder ``path``."""
-    lines.select(F.col(column).alias("value")).write.option("lineSep", "\n").text(path)
+    """Writes one text line per row into the new folder ``path``.
+
+    Spark's reader takes a U+FEFF that begins a file for a byte-order mark and
+    drops it. A part file whose first line begins with that character gets one
+    more in front, so that the line comes back whole.
+    """
+    # numbers within a task are the low 33 bits of the id
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    value = F.when(first & F.col(column).startswith("\ufeff"), F.concat(F.lit("\ufeff"), column)).otherwise(F.col(column))
+    lines.select(value.alias("value")).write.option("lineSep", "\n").text(path)
 
 
 def new_run(spark: SparkSession, root: str) -> tuple[AppendLog, int, str, str]:

@@ -1,25 +1,25 @@
 """Structured Streaming word counts.
 
-Both queries read corpus lines as a Parquet file stream and keep their
-results in a sink table written from ``foreachBatch``:
-
-* each micro-batch writes its rows to an append log keyed by the micro-batch
-  id (:class:`lexmesh.storage.AppendLog`), and readers take one committed
-  attempt per id, so a micro-batch replayed after a failure is not counted
-  twice and nothing is overwritten;
-* the aggregation state and the source offsets live in the checkpoint folder,
-  so a restarted query continues where the last committed micro-batch ended;
-* in update mode a row carries the key's running value, so the current table
-  is the row of the highest ``batch_id`` per key (:func:`latest`);
+Both queries read corpus lines as a Parquet file stream. Every micro-batch is
+counted on its own and its counts are added to a log; the current table is the
+sum over the log. So the stream keeps no state, nothing expires, and lines count
+in whatever order they arrive:
+
+* each micro-batch writes its counts under its id
+  (:class:`lexmesh.storage.AppendLog`), and readers take one committed attempt
+  per id, so a micro-batch replayed after a failure is not counted twice and
+  nothing is overwritten;
+* the source offsets live in the checkpoint folder, so a restarted query
+  continues where the last committed micro-batch ended;
 * every ``compact_every`` micro-batches the current table is written as a
-  snapshot keyed by the micro-batch id (:func:`compact`), and readers take the
-  newest snapshot plus the updates after it, so reading does not grow with the
-  age of the stream. Older folders are left in place, never deleted.
+  snapshot keyed by the micro-batch id (:func:`compact`), and readers add the
+  batches after it to the newest snapshot. Older folders are left in place,
+  never deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,16 +27,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lexmesh import storage
 from lexmesh.functions import tokens as tok
+from lexmesh.operators import words
 from lexmesh.plans import text as text_plans
 from lexmesh.sources import tables
 
 DAY_SECONDS = 24 * 3600
 # Lines that arrive more than this long after the end of their day are late.
 LATE_AFTER_SECONDS = 48 * 3600
-# Watermark delay: a day can still receive lines until 24 + 48 hours after it
-# starts, plus a day of slack for files that arrive out of order. The
-# watermark only bounds the state; the lateness rule itself is the filter.
-WATERMARK_DELAY = "4 days"
 
 COUNT_SCHEMA = "word string, n bigint"
 DAILY_SCHEMA = "window_start timestamp, word string, n bigint"
@@ -54,11 +51,13 @@ def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 COMPACT_EVERY = 100
 
 
-def _batch_writer(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, compact_every: int):
+def _batch_writer(
+    spark: SparkSession, sink: str, count: Callable[[DataFrame], DataFrame], keys: Sequence[str], schema: str, compact_every: int
+):
     log = storage.AppendLog(spark, sink)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, batch)
+        log.write(batch_id, count(batch))
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact(spark, sink, keys, schema)
 
@@ -66,7 +65,8 @@ def _batch_writer(spark: SparkSession, sink: str, keys: Sequence[str], schema: s
 
 
 def _start(
-    updates: DataFrame,
+    lines: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
     sink: str,
     checkpoint: str,
     name: str,
@@ -76,17 +76,16 @@ def _start(
     compact_every: int,
 ) -> StreamingQuery:
     writer = (
-        updates.writeStream.queryName(name)
-        .outputMode("update")
+        lines.writeStream.queryName(name)
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(updates.sparkSession, sink, keys, schema, compact_every))
+        .foreachBatch(_batch_writer(lines.sparkSession, sink, count, keys, schema, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, value: str = "n") -> DataFrame:
-    """Current rows of an update-mode sink: the newest value per key.
+    """Current rows of a sink: the sum over all micro-batches per key.
 
     ``schema`` describes the result, which is empty before the first commit.
     """
@@ -99,7 +98,7 @@ def latest(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, val
         rows = base if rows is None else base.unionByName(rows.where(F.col("batch_id") > since))
     if rows is None:
         return spark.createDataFrame([], schema)
-    return rows.groupBy(*keys).agg(F.max_by(value, "batch_id").alias(value))
+    return rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def compact(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, value: str = "n") -> int | None:
@@ -114,9 +113,8 @@ def compact(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, va
 
 
 def running_counts(lines: DataFrame) -> DataFrame:
-    """Streaming ``word, n`` of space tokens."""
-    toks = lines.select(F.explode(tok.space_tokens("value")).alias("word"))
-    return toks.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    """``word, n`` of the space tokens of one micro-batch."""
+    return words.word_count(lines, tok.SPACE)
 
 
 def start_word_count(
@@ -129,19 +127,20 @@ def start_word_count(
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Starts the running space-token count of the lines at ``source``."""
-    updates = running_counts(read_stream(spark, source, max_files_per_trigger))
-    return _start(updates, sink, checkpoint, "word_count_stream", available_now, ["word"], COUNT_SCHEMA, compact_every)
+    lines = read_stream(spark, source, max_files_per_trigger)
+    return _start(
+        lines, running_counts, sink, checkpoint, "word_count_stream", available_now, ["word"], COUNT_SCHEMA, compact_every
+    )
 
 
 def daily_counts(lines: DataFrame) -> DataFrame:
-    """Streaming ``window_start, word, n`` of whitespace tokens per UTC day of
+    """``window_start, word, n`` of whitespace tokens per UTC day of
     ``written_at``, without late lines and lines of unknown write time."""
     day = F.floor(F.unix_seconds("written_at") / F.lit(DAY_SECONDS)) * F.lit(DAY_SECONDS)
     deadline_micros = (day + F.lit(DAY_SECONDS + LATE_AFTER_SECONDS)) * F.lit(1_000_000)
     on_time = F.unix_micros("ingested_at") <= deadline_micros
     dated = lines.where(F.col("written_at").isNotNull()).withColumn("window_start", F.timestamp_seconds(day))
-    kept = dated.where(on_time).withWatermark("window_start", WATERMARK_DELAY)
-    toks = kept.select("window_start", F.explode(tok.whitespace_pieces("value")).alias("word"))
+    toks = dated.where(on_time).select("window_start", F.explode(tok.whitespace_pieces("value")).alias("word"))
     return toks.where(F.col("word") != "").groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -154,14 +153,12 @@ def start_windowed_count(
     available_now: bool = True,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Starts the per-day whitespace-token count of the lines at ``source``.
-
-    A day's rows stop changing once the watermark passes it; its state is then
-    dropped.
-    """
-    updates = daily_counts(read_stream(spark, source, max_files_per_trigger))
+    """Starts the per-day whitespace-token count of the lines at ``source``."""
+    lines = read_stream(spark, source, max_files_per_trigger)
     keys = ["window_start", "word"]
-    return _start(updates, sink, checkpoint, "word_count_windowed_stream", available_now, keys, DAILY_SCHEMA, compact_every)
+    return _start(
+        lines, daily_counts, sink, checkpoint, "word_count_windowed_stream", available_now, keys, DAILY_SCHEMA, compact_every
+    )
 
 
 # Once the stream has read the whole table, the sinks hold these results.

@@ -14,7 +14,13 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("corpus_lines", "adjacency_lines", "recommendation_requests")
+TABLES = (
+    "corpus_lines",
+    "adjacency_lines",
+    "recommendation_requests",
+    "recommendation_snapshots",
+    "recommendation_questions",
+)
 
 
 def data_root() -> str:
@@ -73,8 +79,3 @@ def duck_ordered(sql: str, folder: str) -> list:
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
-
-
-def local_view(spark, rows, schema):
-    """A DataFrame of small rows that a test builds by hand."""
-    return spark.createDataFrame(rows, schema)

@@ -183,3 +183,8 @@ def test_wide_chunks_on_a_long_made_up_line(spark):
     members = g.memberships(df, 1)
     assert members.agg(F.max("chunks")).first()[0] == 50
     assert {tuple(r) for r in g.candidates_for_users(df, chosen, members).collect()} == full
+
+
+def test_pair_volume_without_pairs(spark):
+    graph = spark.createDataFrame([("a", 1, 7, [8])], "file_name string, line_no bigint, user_id bigint, friends array<bigint>")
+    assert [r.share for r in g.line_pair_volume(graph).collect()] == [0.0]

@@ -25,8 +25,8 @@ def _check_heavy_hitters(exact: Counter, got: dict, support: float, error: float
         if c >= support * total:
             assert w in got, w
     for w, n in got.items():
-        assert exact[w] >= (support - error) * total, w
-        assert exact[w] - error * total <= n <= exact[w], w
+        assert exact[w] >= (support - 2 * error) * total, w
+        assert abs(n - exact[w]) <= error * total, w
 
 
 def test_heavy_hitters_bounds_on_corpus(spark):
@@ -38,16 +38,16 @@ def test_heavy_hitters_bounds_on_corpus(spark):
     assert all(exact[w] >= 0.004 * sum(exact.values()) for w in got)
 
 
-def test_heavy_hitters_with_few_counters(spark):
+def test_heavy_hitters_with_a_small_sketch(spark):
     # Made-up skewed lines: a few frequent words among many rare ones, spread
-    # over several partitions, with only 20 counters per summary.
+    # over several partitions and a sketch that tracks few of them.
     rows = []
     for i in range(3000):
         rows.append(("f", i, f"common{i % 3} rare{i} rare{i + 1} mid{i % 40}"))
     lines = spark.createDataFrame(rows, "file_name string, line_no bigint, value string").repartition(6)
     exact = Counter(dict((r.word, r.n) for r in words.word_count(lines, tok.WHITESPACE).collect()))
-    got = {r.word: r.n for r in sketches.heavy_hitters(lines, tok.WHITESPACE, support=0.06, error=0.05).collect()}
-    _check_heavy_hitters(exact, got, 0.06, 0.05)
+    got = {r.word: r.n for r in sketches.heavy_hitters(lines, tok.WHITESPACE, support=0.06, error=0.02).collect()}
+    _check_heavy_hitters(exact, got, 0.06, 0.02)
     assert {"common0", "common1", "common2"} <= set(got)
 
 

@@ -71,11 +71,13 @@ def test_compaction_keeps_the_running_counts(spark):
 def test_windowed_stream_drops_late_and_undated_lines(spark):
     root = storage.fresh_dir(spark, "test-win-stream")
     rows = corpus_rows(2, 300)
-    rows.sort(key=lambda r: r[4])
-    for k in range(3):
+    # the newest days arrive first, and older, on-time lines after a restart
+    rows.sort(key=lambda r: r[4], reverse=True)
+    rows += [("f", 900, "older line", T0 - dt.timedelta(days=30), T0 - dt.timedelta(days=30))]
+    for k in range(4):
         stage(spark, f"{root}/in", rows[k * 100 : (k + 1) * 100], CORPUS, f"part{k}")
-    q = wstream.start_windowed_count(spark, f"{root}/in/*", f"{root}/sink", f"{root}/cp", max_files_per_trigger=1)
-    q.awaitTermination()
+        q = wstream.start_windowed_count(spark, f"{root}/in/*", f"{root}/sink", f"{root}/cp", max_files_per_trigger=1)
+        q.awaitTermination()
     daily = wstream.latest(spark, f"{root}/sink", ["window_start", "word"], wstream.DAILY_SCHEMA)
     got = {(r.window_start, r.word): r.n for r in daily.collect()}
     expected = {}

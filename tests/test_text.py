@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from lexmesh.functions import tokens as tok
-from lexmesh.operators import words
+from lexmesh.operators import sketches, words
 from lexmesh.sources import textfiles
 from lexmesh import storage
 
@@ -138,3 +138,18 @@ def test_space_rule_matches_reader_then_split(spark):
     via_reader = textfiles.read_lines(spark, path).select(F.explode(F.split("value", " ", -1)).alias("w"))
     direct = words.tokenize(lines, tok.SPACE, keep=())
     assert Counter(r[0] for r in via_reader.collect()) == Counter(r[0] for r in direct.collect())
+
+
+def test_part_files_may_begin_with_a_marked_word(spark):
+    # Made-up words; every part file begins with one that starts with U+FEFF.
+    counts = spark.createDataFrame([(f"\ufeff{i}", i) for i in range(40)], "word string, n bigint").repartition(5)
+    for ordered in (False, True):
+        path = storage.fresh_dir(spark, "test-marked")
+        textfiles.write_counts(counts, path, ordered)
+        assert rows_of(textfiles.read_counts(spark, path)) == rows_of(counts)
+
+
+def test_every_rule_has_a_vocabulary_row(spark):
+    blank = spark.createDataFrame([("f", 1, "")], "file_name string, line_no bigint, value string")
+    assert {tuple(r) for r in words.vocabulary_size(blank).collect()} == {("space", 1, 1), ("whitespace", 0, 0), ("space_lf", 1, 1)}
+    assert sorted(r.tokenizer for r in sketches.approx_vocabulary_size(blank).collect()) == ["space", "space_lf", "whitespace"]
