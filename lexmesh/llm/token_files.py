@@ -102,16 +102,19 @@ class Coder:
 
 
 def _tokenize(docs: DataFrame, tokenizer_path: str, path: str) -> DataFrame:
-    """Writes and rereads ``doc_id, ids`` (unsigned 32-bit integers)."""
+    """Writes and rereads ``doc_id, ids``; ids take two bytes each where the
+    vocabulary allows it, four otherwise, as ``wide`` tells."""
     tokenizer = docs.sparkSession.sparkContext.broadcast(token_ids.read_tokenizer(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids.shared(tokenizer.value)
         for batch in batches:
-            ids = [x.astype("<u4").tobytes() for x in encoder.encode(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            wide = encoder.vocabulary > 1 << 16
+            ids = [x.astype("<u4" if wide else "<u2").tobytes() for x in encoder.encode(batch["text"])]
+            columns = [batch["doc_id"].cast(pa.int64()), pa.array(ids, pa.binary()), pa.array([wide] * len(ids), pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "wide"])
 
-    coded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    coded = docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, wide boolean")
     coded.write.option("compression", "zstd").parquet(path)
     return docs.sparkSession.read.schema(coded.schema).parquet(path)
 
@@ -120,15 +123,15 @@ def _count(ids: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for x in batch["ids"]:
-                part = np.bincount(np.frombuffer(x.as_buffer(), "<u4"))
+            for x, wide in zip(batch["ids"], batch["wide"].to_pylist(), strict=True):
+                part = np.bincount(np.frombuffer(x.as_buffer(), "<u4" if wide else "<u2"))
                 if len(part) > len(total):
                     total, part = part, total
                 total[: len(part)] += part
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["id", "n"])
 
-    return ids.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return ids.select("ids", "wide").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def write_ids(docs: DataFrame, tokenizer_path: str, path: str) -> None:
@@ -157,9 +160,9 @@ def write_ids(docs: DataFrame, tokenizer_path: str, path: str) -> None:
             return pa.RecordBatch.from_pylist([values], schema=schema)
 
         for batch in batches:
-            for doc_id, x in zip(batch["doc_id"].to_pylist(), batch["ids"], strict=True):
+            for doc_id, x, wide in zip(*(batch[c].to_pylist() for c in ("doc_id", "ids", "wide")), strict=True):
                 doc_ids.append(doc_id)
-                texts.append(np.frombuffer(x.as_py(), "<u4"))
+                texts.append(np.frombuffer(x, "<u4" if wide else "<u2"))
                 held += len(texts[-1])
                 if held >= BLOCK_IDS:
                     yield row()

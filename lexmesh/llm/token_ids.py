@@ -26,7 +26,7 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ʯ"
 SPACE = " \n\r\t"
 _PIECES = re.compile(f"[{SPACE}]*[^{LETTERS}{SPACE}]*[{LETTERS}]+|[{SPACE}]*[^{LETTERS}{SPACE}]+|[{SPACE}]+")
 _OTHER = re.compile(f"[^ -~{SPACE}{LETTERS}]")
-KEPT_PIECES = 300_000
+KEPT_PIECES = 600_000
 TEXTS_AT_ONCE = 500
 
 
@@ -47,6 +47,7 @@ class TokenIds:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._numbers, self._ids, self._ends = _Numbers(), array("I"), array("q", [0])
 
     def _learn(self) -> None:
