@@ -1,9 +1,10 @@
 """Exact deduplication by sorting the contents.
 
-Sampled splitters range-partition the texts themselves, every partition is
-sorted (on disk where it does not fit in memory), and equal texts end up next
-to each other, where they are compared in full. No hash decides equality in
-the sort.
+Sampled splitters range-partition the texts, every partition is sorted (on disk
+where it does not fit in memory), and equal texts end up next to each other,
+where they are compared in full. The splitters hold only the start of a text,
+with its SHA-256 to tell texts with a common start apart, so that the sample
+stays small however long the texts are. No hash decides equality in the sort.
 
 A text with very many copies would put all of them into one range. Texts that
 make up more than ``heavy_share`` of all rows are found first by their
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 HEAVY_SHARE = 0.001
 SLOTS = 256
+SPLITTER_CHARACTERS = 32
 
 
 def _same(text: Column) -> Column:
@@ -53,8 +55,10 @@ def mark_copies(
     )
     spread = F.when(F.col("heavy_size").isNull(), 0).otherwise(F.pmod(F.xxhash64("id"), F.lit(SLOTS)))
     # fewer than 1 / heavy_share rows can pass the filter on heavy_size
-    ranges = rows.join(F.broadcast(heavy), "sha", "left").withColumn("slot", spread).repartitionByRange(content, "slot")
-    equal = Window.partitionBy(content, "slot")
+    ranges = rows.join(F.broadcast(heavy), "sha", "left").withColumn("slot", spread)
+    splitter = [F.substring(content, 1, SPLITTER_CHARACTERS), F.col("sha"), F.col("slot")]
+    ranges = ranges.repartitionByRange(*splitter)
+    equal = Window.partitionBy(*splitter, content)
     first = equal.orderBy(F.asc_nulls_last("id") if keep == "smallest" else F.desc_nulls_last("id"))
     marked = ranges.select(
         "row",
