@@ -55,12 +55,13 @@ def edges(graph: DataFrame) -> DataFrame:
     return graph.select("user_id", F.explode("friends").alias("friend_id"))
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _partitions(graph: DataFrame) -> int:
+    """The shuffle partitions, or those of the graph's scan if it has more."""
+    return max(int(graph.sparkSession.conf.get("spark.sql.shuffle.partitions")), graph.rdd.getNumPartitions())
 
 
 def spread(graph: DataFrame) -> DataFrame:
-    """Hash-partitions graph rows by line over the shuffle partitions.
+    """Hash-partitions graph rows by line over at least as many partitions as they have.
 
     Pair expansion does work quadratic in each list, but the input splits of a
     scan follow bytes, and an unsplittable file or a single row group puts all
@@ -69,7 +70,7 @@ def spread(graph: DataFrame) -> DataFrame:
     An explicit partition count keeps adaptive execution from merging the
     partitions back by byte size.
     """
-    return graph.repartition(_shuffle_partitions(graph), F.xxhash64("file_name", "line_no"))
+    return graph.repartition(_partitions(graph), F.xxhash64("file_name", "line_no"))
 
 
 def _list_pairs(rows: DataFrame, both_ways: bool) -> DataFrame:
@@ -80,7 +81,7 @@ def _list_pairs(rows: DataFrame, both_ways: bool) -> DataFrame:
 
 
 def _tile_pairs(rows: DataFrame, tile: int, both_ways: bool) -> DataFrame:
-    parts = _shuffle_partitions(rows)
+    parts = _partitions(rows)
     size = F.size("friends")
     width = chunk_width(size, tile)
     # chunk_count is at least one, so the sequence never runs backwards, even

@@ -112,3 +112,21 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         F.array_except("old", "new").alias("dropped"),
         (common_new != common_old).alias("reordered"),
     )
+
+
+def backtest(graph: DataFrame, k: int = 10) -> DataFrame:
+    """``user_id, hidden_id, rank``: the last friend of every list of two or more is
+    hidden, and ``rank`` is its place among the user's top ``k`` candidates from
+    what remains (null if it is not among them).
+
+    Hidden ids that a user's remaining entries still list, and users hidden from
+    their own lists, are left out: neither could be recommended.
+    """
+    size = F.size("friends")
+    hidden = graph.where(size >= 2).select("user_id", F.element_at("friends", -1).alias("hidden_id")).distinct()
+    # all but the last entry, or the only one
+    rest = graph.withColumn("friends", F.slice("friends", 1, F.greatest(size - 1, F.least(size, F.lit(1)))))
+    listed = g.edges(rest).select("user_id", F.col("friend_id").alias("hidden_id"))
+    tested = hidden.where(F.col("user_id") != F.col("hidden_id")).join(listed, ["user_id", "hidden_id"], "left_anti")
+    ranked = g.rank_candidates(g.candidates(rest), k).select("user_id", F.col("candidate_id").alias("hidden_id"), "rank")
+    return tested.join(ranked, ["user_id", "hidden_id"], "left")

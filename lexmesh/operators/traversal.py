@@ -121,7 +121,9 @@ def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g
             "source", F.col("next").alias("node"), F.col("next_chunks").alias("chunks")
         ).distinct()
         new = step.join(seen.select("source", "node"), ["source", "node"], "left_anti")
-        frontier = storage.materialize(new.withColumn("hops", F.lit(hop)), "reach")
+        frontier = new.withColumn("hops", F.lit(hop))
+        if hop < max_hops:  # the last and largest hop is only counted
+            frontier = storage.materialize(frontier, "reach")
         seen = seen.unionByName(frontier)
     found = seen.where(F.col("hops") > 0)
     return found.groupBy(F.col("source").alias("user_id"), "hops").agg(F.count(F.lit(1)).alias("users"))

@@ -142,3 +142,19 @@ def file_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
     order = Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word"))
     ranked = scored.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("file_name", "word", "n", "score", F.col("rank").cast("bigint").alias("rank"))
+
+
+def search_index(lines: DataFrame) -> DataFrame:
+    """``word, file_name, n, lines, first_line``: for each whitespace-cut word and
+    file that holds it, its occurrences, the lines that hold it and the first one.
+
+    Lines with equal ``file_name`` and ``line_no`` are copies and count once. The
+    counts per line need no shuffle of their own, since the copies were already
+    brought together by line.
+    """
+    once = lines.select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
+    pieces = once.select("file_name", "line_no", F.explode(tok.whitespace_pieces("value")).alias("word"))
+    per_line = pieces.where(F.col("word") != "").groupBy("file_name", "line_no", "word").agg(F.count(F.lit(1)).alias("n"))
+    return per_line.groupBy("word", "file_name").agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line")
+    )

@@ -39,7 +39,9 @@ valid AS (
       END AS friends
     FROM adjacency_lines
     WHERE regexp_full_match(value, '(?s)[0-9]+\t([0-9]+(,[0-9]+)*)?(\t.*)?'))
-  WHERE user_id IS NOT NULL AND NOT list_contains(list_transform(friends, lambda x: x IS NULL), true)),
+  WHERE user_id IS NOT NULL AND NOT list_contains(list_transform(friends, lambda x: x IS NULL), true))
+"""
+_CANDIDATES_SQL = r"""
 edges AS (SELECT user_id, unnest(friends) AS friend_id FROM valid),
 members AS (SELECT rid, user_id AS owner_id, unnest(friends) AS id, generate_subscripts(friends, 1) AS pos FROM valid),
 pairs AS (
@@ -62,7 +64,19 @@ lists AS (
 
 def graph_sql(body: str) -> str:
     """DuckDB statement: the shared graph CTEs followed by ``body``."""
-    return f"WITH {_VALID_SQL.strip()}\n{body.strip()}\n"
+    return f"WITH {_VALID_SQL.strip()},\n{_CANDIDATES_SQL.strip()}\n{body.strip()}\n"
+
+
+def hidden_friends_sql(body: str) -> str:
+    """Like :func:`graph_sql`, with the last of two or more friends of each line
+    hidden; ``whole`` has the full lists."""
+    return f"""WITH whole AS (WITH {_VALID_SQL.strip()} SELECT * FROM valid),
+valid AS (
+  SELECT rid, file_name, line_no, user_id, friends[1:greatest(len(friends) - 1, least(len(friends), 1))] AS friends
+  FROM whole),
+{_CANDIDATES_SQL.strip()}
+{body.strip()}
+"""
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

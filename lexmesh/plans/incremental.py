@@ -4,6 +4,8 @@ Stored results live in a :class:`VersionedTable`: one Parquet snapshot per
 applied batch plus a commit marker written after the snapshot. Applying a
 batch is copy-on-write:
 
+* a batch's id is the latest arrival time of its lines, so a store knows up to
+  which time its lines are applied, and a later run adds only what came after;
 * a batch whose id is not above the last committed id is skipped, so applying
   the same batch twice changes nothing;
 * a stop between writing a snapshot and its commit leaves the old version
@@ -25,7 +27,7 @@ Two stored results are kept this way:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -120,21 +122,25 @@ def apply_count_delta(table: VersionedTable, batch_id: int, counts: DataFrame) -
     return True
 
 
-def batch_ids(lines: DataFrame, seconds: int) -> list[int]:
-    """Ids of the arrival windows of ``seconds`` that hold lines, ascending.
+def _window(seconds: int) -> Column:
+    return F.floor(F.unix_micros("ingested_at") / F.lit(seconds * 1_000_000)).cast("bigint")
 
-    Only these ids (one per window, so a few hundred at most) reach the driver.
-    """
-    batch = F.floor(F.unix_micros("ingested_at") / F.lit(seconds * 1_000_000)).cast("bigint")
-    return [int(r["b"]) for r in lines.select(batch.alias("b")).distinct().orderBy("b").collect()]
+
+def arrived(lines: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+    """The lines with ``ingested_at`` after one time and up to another, both in
+    microseconds; the range reaches the Parquet scan as a pushed filter."""
+    if after is not None:
+        lines = lines.where(F.col("ingested_at") > F.timestamp_micros(F.lit(after)))
+    if until is not None:
+        lines = lines.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(until)))
+    return lines
 
 
-def batch_lines(lines: DataFrame, batch_id: int, seconds: int) -> DataFrame:
-    """The lines of one arrival window; the range on ``ingested_at`` reaches
-    the Parquet scan as a pushed filter."""
-    start = F.timestamp_micros(F.lit(batch_id * seconds * 1_000_000))
-    end = F.timestamp_micros(F.lit((batch_id + 1) * seconds * 1_000_000))
-    return lines.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < end))
+def batch_ends(lines: DataFrame, seconds: int) -> list[int]:
+    """The latest arrival time, in microseconds, in each window of ``seconds`` that
+    holds lines, ascending. Only these times, one per window, reach the driver."""
+    ends = lines.groupBy(_window(seconds)).agg(F.max(F.unix_micros("ingested_at")).alias("until"))
+    return [r["until"] for r in ends.orderBy("until").collect()]
 
 
 # After every batch is applied the tables equal the whole-table results.
@@ -142,25 +148,31 @@ WORD_COUNT_UPSERT_SQL = text_plans.WORD_COUNT_SQL
 RECOMMENDATION_REFRESH_SQL = graph_plans.RECOMMEND_ALL_USERS_SQL
 
 
-def word_count_upsert(spark: SparkSession, data_dir: str, batch_seconds: int = WEEK_SECONDS) -> DataFrame:
+def word_count_upsert(
+    spark: SparkSession, data_dir: str, store: str | None = None, batch_seconds: int = WEEK_SECONDS
+) -> DataFrame:
     """Applies ``corpus_lines`` in weekly batches of ``ingested_at`` to a stored
     count table and returns the final table (``word, n``).
 
+    ``store`` is the table's folder. On one that has counts already, only lines
+    that arrived after the last applied one are added; without it, a new table
+    is made.
     """
-    corpus = tables.corpus_lines(spark, data_dir)
-    table = VersionedTable(spark, storage.fresh_dir(spark, "word-count-upsert"), COUNTS_SCHEMA)
+    table = VersionedTable(spark, store or storage.fresh_dir(spark, "word-count-upsert"), COUNTS_SCHEMA)
+    corpus = arrived(tables.corpus_lines(spark, data_dir), table.last_batch())
     # The arriving batches are staged in one pass: the counts of every batch,
-    # partitioned by batch, so each upsert reads only its own partition.
-    batch = F.floor(F.unix_micros("ingested_at") / F.lit(batch_seconds * 1_000_000)).cast("bigint")
-    tokens = corpus.select(batch.alias("batch_id"), F.explode(tok.space_tokens("value")).alias("word"))
-    staged_path = storage.fresh_dir(spark, "word-count-batches")
-    tokens.groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("n")).write.partitionBy("batch_id").parquet(
-        staged_path
+    # partitioned by window, so each upsert reads only its own partition.
+    tokens = corpus.select(
+        _window(batch_seconds).alias("window"),
+        F.unix_micros("ingested_at").alias("at"),
+        F.explode(tok.space_tokens("value")).alias("word"),
     )
-    staged = spark.read.parquet(staged_path)
-    ids = [int(r["batch_id"]) for r in staged.select("batch_id").distinct().orderBy("batch_id").collect()]
-    for b in ids:
-        apply_count_delta(table, b, staged.where(F.col("batch_id") == b).drop("batch_id"))
+    staged_path = storage.fresh_dir(spark, "word-count-batches")
+    counts = tokens.groupBy("window", "word").agg(F.count(F.lit(1)).alias("n"), F.max("at").alias("until"))
+    counts.write.partitionBy("window").parquet(staged_path)
+    staged = spark.read.schema("word string, n bigint, until bigint, window bigint").parquet(staged_path)
+    for r in staged.groupBy("window").agg(F.max("until").alias("until")).orderBy("window").collect():
+        apply_count_delta(table, r["until"], staged.where(F.col("window") == r["window"]).select("word", "n"))
     return table.current()
 
 
@@ -190,8 +202,12 @@ class RecommendationStore:
         self.quarantine = storage.AppendLog(spark, f"{self.root}/quarantine")
         self.top = VersionedTable(spark, f"{self.root}/top", TOP_SCHEMA)
 
-    def entries_until(self, batch_id: int) -> DataFrame:
-        return self.entries.read().where(F.col("batch_id") <= batch_id)
+    def entries_with(self, batch_id: int) -> DataFrame:
+        """Entries of all applied batches and of ``batch_id``. A batch that stopped
+        before its top ten was stored is not applied; its lines come again."""
+        current = self.spark.range(1).select(F.lit(batch_id).alias("batch_id"))
+        applied = self.top.log.chosen().select("batch_id").unionByName(current)
+        return self.entries.read().join(applied, "batch_id", "left_semi")
 
 
 def affected_users(rows: DataFrame) -> DataFrame:
@@ -217,18 +233,27 @@ def apply_graph_batch(store: RecommendationStore, batch_id: int, lines: DataFram
         store.top.commit(batch_id, g.rank_candidates(g.candidates(new_rows), k))
         return True
     changed = affected_users(new_rows)
-    members = store.entries_until(batch_id)
+    members = store.entries_with(batch_id)
     fresh = g.rank_candidates(g.candidates_for_users(None, changed, members, store.LINE_KEYS), k)
     kept = store.top.current().join(changed, "user_id", "left_anti")
     store.top.commit(batch_id, kept.unionByName(fresh))
     return True
 
 
-def recommendation_refresh(spark: SparkSession, data_dir: str, batch_seconds: int = WEEK_SECONDS) -> DataFrame:
+def recommendation_refresh(
+    spark: SparkSession, data_dir: str, store: str | None = None, batch_seconds: int = WEEK_SECONDS
+) -> DataFrame:
     """Applies ``adjacency_lines`` in weekly batches of ``ingested_at`` and
-    returns the final stored top ten of every user."""
-    lines = tables.adjacency_lines(spark, data_dir)
-    store = RecommendationStore(spark, storage.fresh_dir(spark, "recommendation-refresh"))
-    for b in batch_ids(lines, batch_seconds):
-        apply_graph_batch(store, b, batch_lines(lines, b, batch_seconds))
-    return store.top.current()
+    returns the final stored top ten of every user.
+
+    ``store`` is the store's folder. On one that has lines already, only those
+    that arrived after the last applied one are added; without it, a new store
+    is made.
+    """
+    kept = RecommendationStore(spark, store or storage.fresh_dir(spark, "recommendation-refresh"))
+    after = kept.top.last_batch()
+    lines = arrived(tables.adjacency_lines(spark, data_dir), after)
+    for until in batch_ends(lines, batch_seconds):
+        apply_graph_batch(kept, until, arrived(lines, after, until))
+        after = until
+    return kept.top.current()

@@ -47,29 +47,7 @@ def _space_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.word_count(_corpus(spark, data_dir), tok.SPACE)
 
 
-# --- scans and token tables -------------------------------------------------
-
-TEXT_SCAN_SQL = """
-WITH numbered AS (
-  SELECT value, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS k FROM corpus_lines),
-unmarked AS (
-  SELECT CASE WHEN k = 1 AND starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS value
-  FROM numbered)
-SELECT unnest(string_split(regexp_replace(value, '\\r$', ''), chr(13))) AS value FROM unmarked
-"""
-
-
-def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes each corpus file back as a text file and reads the folder whole.
-
-    The result is what Spark's default line reader sees: lines end at LF, CR
-    or CRLF, blank lines are kept, one byte-order mark at the start of a file
-    is dropped, and file identity is gone.
-    """
-    path = storage.fresh_dir(spark, "text-scan")
-    textfiles.write_stand_in_files(_corpus_unspread(spark, data_dir), path)
-    return textfiles.read_lines(spark, path)
-
+# --- token tables -----------------------------------------------------------
 
 TOKENIZE_SPACE_SQL = _SPACE_TOKENS
 TOKENIZE_WHITESPACE_SQL = _WHITESPACE_TOKENS

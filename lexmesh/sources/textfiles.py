@@ -31,6 +31,18 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return reader.text(path).select("value")
 
 
+def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, line_no, value`` of a text file or of every file below a folder.
+
+    ``line_no`` tells the lines of a file apart and keeps their order, but has
+    gaps: no task knows how many lines come before its part of a file.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "value"
+    )
+
+
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Writes one text line per row into the new folder ``path``.
 
@@ -67,24 +79,6 @@ def current_run(spark: SparkSession, root: str) -> str:
     return path
 
 
-def write_stand_in_files(corpus: DataFrame, path: str) -> None:
-    """Writes each ``file_name`` of a corpus table back as one text file.
-
-    Rows are written in ``line_no`` order, each value followed by LF, repeated
-    rows as often as they occur. All rows of a file go to one task, which keeps
-    one file per name; the files land in ``file_name=...`` subfolders.
-    """
-    (
-        corpus.select("file_name", "line_no", "value")
-        .repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "value")
-        .write.partitionBy("file_name")
-        .option("lineSep", "\n")
-        .text(path)
-    )
-
-
 def write_counts(counts: DataFrame, path: str, ordered: bool = False) -> None:
     """Stores ``word, n`` as ``word<TAB>n`` text part files in the new folder ``path``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from datetime import datetime
 
 from conftest import rows_of
 from lexmesh import storage
@@ -77,3 +78,35 @@ def test_append_log_reads_one_committed_attempt_per_id(spark):
     got = sorted((r.batch_id, r.x) for r in log.read().collect())
     assert got == [(0, 1), (0, 2), (2, 1)]
     assert log.last() == 2
+
+
+def write_arrivals(spark, table, rows):
+    """A new data folder with one line table; ``rows`` are days of one week and values."""
+    folder = storage.fresh_dir(spark, "test-arrivals")
+    made = [("f", i, v, None, datetime(2026, 9, day, 12)) for i, (day, v) in enumerate(rows)]
+    schema = f"{LINES}, written_at timestamp, ingested_at timestamp"
+    spark.createDataFrame(made, schema).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_word_counts_resume_within_a_week(spark):
+    rows = [(1, "a b"), (8, "a"), (9, "c a")]  # the last two arrive in the same week
+    store = storage.fresh_dir(spark, "test-store")
+    early, late = (write_arrivals(spark, "corpus_lines", r) for r in (rows[:2], rows))
+    assert rows_of(incremental.word_count_upsert(spark, early, store)) == {("a", 2): 1, ("b", 1): 1}
+    for _ in range(2):  # the second time there is nothing new
+        assert rows_of(incremental.word_count_upsert(spark, late, store)) == {("a", 3): 1, ("b", 1): 1, ("c", 1): 1}
+
+
+def test_recommendations_resume_within_a_week(spark):
+    rows = [(1, "1\t2,3"), (8, "4\t2,5"), (9, "6\t3,2,5"), (9, "2\t5")]
+    store = storage.fresh_dir(spark, "test-store")
+    early, late = (write_arrivals(spark, "adjacency_lines", r) for r in (rows[:2], rows))
+    incremental.recommendation_refresh(spark, early, store)
+    # a batch that stopped after its entries were stored, before its top ten
+    stopped = incremental.RecommendationStore(spark, store)
+    stopped.entries.write(stopped.top.last_batch() + 1, g.entry_rows(adjacency.graph_rows(lines_df(spark, ["6\t3,2,5"]))))
+    graph = adjacency.graph_rows(lines_df(spark, [v for _, v in rows]))
+    expected = rows_of(g.rank_candidates(g.candidates(graph), 10))
+    for _ in range(2):
+        assert rows_of(incremental.recommendation_refresh(spark, late, store)) == expected

@@ -56,8 +56,8 @@ def test_top_words_is_a_bounded_top_k(spark):
 
 def test_batch_range_reaches_the_scan(spark):
     lines = tables.corpus_lines(spark, data_dir("sf0.001"))
-    plan = plan_of(incremental.batch_lines(lines, 2900, incremental.WEEK_SECONDS))
-    assert "PushedFilters: [IsNotNull(ingested_at), GreaterThanOrEqual(ingested_at" in plan
+    plan = plan_of(incremental.arrived(lines, 1_753_920_000_000_000, 1_754_524_800_000_000))
+    assert "PushedFilters: [IsNotNull(ingested_at), GreaterThan(ingested_at" in plan
 
 
 def test_single_user_filter_precedes_the_expansion(spark):

@@ -119,23 +119,21 @@ def test_report_formats(spark):
     assert lines == ["1\t4,9,10", "7"]
 
 
-def test_text_reader_cuts_cr_and_drops_one_bom(spark):
-    rows = [("f", 1, "﻿a\rb\r"), ("f", 2, ""), ("f", 3, "﻿c"), ("g", 1, "d")]
-    lines = spark.createDataFrame(rows, CORPUS_SCHEMA)
-    path = storage.fresh_dir(spark, "test-stand-in")
-    textfiles.write_stand_in_files(lines, path)
-    got = Counter(r.value for r in textfiles.read_lines(spark, path).collect())
+def test_text_reader_cuts_cr_and_drops_one_bom(spark, tmp_path):
+    (tmp_path / "f").write_bytes("﻿a\rb\r\n\n﻿c\n".encode())
+    (tmp_path / "below").mkdir()
+    (tmp_path / "below" / "g").write_bytes(b"d\n")
+    got = Counter(r.value for r in textfiles.read_lines(spark, str(tmp_path)).collect())
     assert got == Counter(["a", "b", "", "﻿c", "d"])
 
 
-def test_space_rule_matches_reader_then_split(spark):
+def test_space_rule_matches_reader_then_split(spark, tmp_path):
     # The space rule on stored lines equals Spark's text reader followed by a
     # split at single spaces, on a made-up file mixing CR, CRLF and blanks.
     rows = [("f", 1, "x y\r"), ("f", 2, "p\rq  r"), ("f", 3, ""), ("f", 4, "\r\r"), ("f", 5, " s ")]
     lines = spark.createDataFrame(rows, CORPUS_SCHEMA)
-    path = storage.fresh_dir(spark, "test-reader")
-    textfiles.write_stand_in_files(lines, path)
-    via_reader = textfiles.read_lines(spark, path).select(F.explode(F.split("value", " ", -1)).alias("w"))
+    (tmp_path / "f").write_bytes("".join(f"{value}\n" for _, _, value in rows).encode())
+    via_reader = textfiles.read_lines(spark, str(tmp_path)).select(F.explode(F.split("value", " ", -1)).alias("w"))
     direct = words.tokenize(lines, tok.SPACE, keep=())
     assert Counter(r[0] for r in via_reader.collect()) == Counter(r[0] for r in direct.collect())
 
