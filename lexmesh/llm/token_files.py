@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,8 +124,11 @@ def _count(ids: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for x, wide in zip(batch["ids"], batch["wide"].to_pylist(), strict=True):
-                part = np.bincount(np.frombuffer(x.as_buffer(), "<u4" if wide else "<u2"))
+            wide = pc.any(batch["wide"]).as_py()  # the same for all rows, as one tokenizer made them
+            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4" if wide else "<u2")
+            # many documents at once: a count has as many places as the vocabulary
+            for at in range(0, len(ids), BLOCK_IDS):
+                part = np.bincount(ids[at : at + BLOCK_IDS])
                 if len(part) > len(total):
                     total, part = part, total
                 total[: len(part)] += part
