@@ -44,8 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's pieces and their places in sequences of 2048 tokens."""
-    return packing.pack(docs, queries.tokenizer("word_bpe_49k.json"), queries.SEQUENCE_TOKENS)
+    """Each document's pieces and their places in sequences of 2048 tokens, which
+    follow the order of the stored documents and so the mix of sources."""
+    return packing.pack_in_order(docs, queries.tokenizer("word_bpe_49k.json"), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -10,6 +10,9 @@ length, whatever the size of the corpus: each plan line says which lengths make
 up one sequence and how many sequences repeat it. Documents then find their
 sequence and offset from their running number among those of equal length,
 without ever being gathered.
+
+Where the order of the documents matters, ``pack_in_order`` cuts it into
+stretches of about ``STRETCH_SEQUENCES`` sequences and packs each by itself.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmesh import storage
@@ -29,27 +33,34 @@ from lexmesh.llm import token_ids
 from lexmesh.llm.running import with_running_total
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+STRETCH_SEQUENCES = 256
+BLOCK_ROWS = 200
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, kept: str = "") -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: the token ids of each
-    document with an end id 0, cut after every ``capacity`` tokens."""
+    document with an end id 0, cut after every ``capacity`` tokens. ``kept``
+    lists further columns of ``docs`` with their types, which every piece keeps."""
+    more = [c.split()[0] for c in kept.split(",") if c]
     tokenizer = docs.sparkSession.sparkContext.broadcast(token_ids.read_tokenizer(tokenizer_path))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = token_ids.shared(tokenizer.value)
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+            rows, of_doc = [], []
+            for at_doc, (doc_id, ids) in enumerate(zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True)):
+                of_doc += [at_doc] * -(-len(ids) // capacity)
                 for piece, at in enumerate(range(0, len(ids), capacity)):
                     part = ids[at : at + capacity]
                     rows.append((doc_id, piece, at, len(part), crc32(part.astype("<u4").tobytes())))
             columns = zip(*rows, strict=True) if rows else ([] for _ in range(5))
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             names = ("doc_id", "piece", "start", "length", "ids_crc32")
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            arrays += [batch[c].take(pa.array(of_doc, pa.int64())) for c in more]
+            yield pa.RecordBatch.from_arrays(arrays, [*names, *more])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
+    return docs.select("doc_id", "text", *more).mapInArrow(cut, ", ".join(filter(None, (PIECES, kept))))
 
 
 def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[Counter, int]]:
@@ -145,3 +156,61 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFram
     other columns are ignored.
     """
     return assign(storage.materialize(cut_pieces(docs, tokenizer_path, capacity), "pieces"), capacity)
+
+
+def _stored_order(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with ``file, row``, the place of each row in its files;
+    a table that does not come from Parquet files is written to some first."""
+    place = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
+    try:
+        return docs.select("doc_id", "text", *place)
+    except AnalysisException:
+        return storage.materialize(docs.select("doc_id", "text"), "in-order").select("doc_id", "text", *place)
+
+
+def _pack_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
+    """``pieces`` of one stretch with ``nth`` (their sequence in the stretch) and
+    ``offset``. Sequences are numbered by the place of their first document."""
+    pieces = pieces.sort_values(["file", "row", "piece"], ignore_index=True)
+    waiting = {length: iter(at) for length, at in pieces.groupby("length").indices.items()}
+    sequences = []
+    for used, times in plan_sequences(pieces["length"].value_counts().to_dict(), capacity):
+        lengths = sorted(used.elements(), reverse=True)
+        sequences += [[next(waiting[length]) for length in lengths] for _ in range(times)]
+    nth, offset, lengths = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64), pieces["length"].to_numpy()
+    for number, members in enumerate(sorted(sequences, key=min)):
+        nth[members] = number
+        offset[members] = np.cumsum(lengths[members]) - lengths[members]
+    return pieces.assign(nth=nth, offset=offset)
+
+
+def pack_in_order(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, stretch: int = STRETCH_SEQUENCES) -> DataFrame:
+    """Like ``pack``, but sequences follow the order in which ``docs`` is stored.
+
+    The order of file names and rows is cut into stretches of about ``stretch``
+    sequences. A sequence only holds documents of one stretch, and
+    ``sequence_id`` counts through the stretches, so whatever holds for every
+    stretch of the documents, such as a mix of sources, holds for the sequences.
+    """
+    pieces = storage.materialize(cut_pieces(_stored_order(docs), tokenizer_path, capacity, "file string, row long"), "pieces")
+    block = F.floor(F.col("row") / BLOCK_ROWS)
+    # a single task counts through the blocks, each one row for BLOCK_ROWS documents
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = pieces.groupBy("file", block.alias("block")).agg(F.sum("length").alias("size"))
+    before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
+    stretches = sizes.select("file", "block", F.floor(before / (stretch * capacity)).alias("stretch"))
+    schema = f"{PIECES}, file string, row long, block long, stretch long, nth long, offset long"
+    packed = storage.materialize(
+        pieces.withColumn("block", block)
+        .join(stretches, ["file", "block"])
+        .select(*pieces.columns, "block", "stretch")
+        .groupBy("stretch")
+        .applyInPandas(lambda rows: _pack_stretch(rows, capacity), schema)
+        .drop("file", "row", "block"),
+        "packed",
+    )
+    previous = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    counts = packed.groupBy("stretch").agg((F.max("nth") + 1).alias("sequences"))
+    first = counts.select("stretch", F.coalesce(F.sum("sequences").over(previous), F.lit(0)).alias("first"))
+    columns = [c.split()[0] for c in PIECES.split(", ")]
+    return packed.join(F.broadcast(first), "stretch").select(*columns, (F.col("first") + F.col("nth")).alias("sequence_id"), "offset")

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from lexmesh import storage
 from lexmesh.llm import packing, token_files, token_ids
 
 # Made-up texts with everything at which a tokenizer may cut.
@@ -64,6 +65,31 @@ def test_packing(spark):
     assert packing.pack(docs.limit(0), path("word_bpe_49k.json")).count() == 0
 
 
+def test_sequences_follow_the_stored_order(spark):
+    rows = [(i * 7919 % 5000, "word " * (i * 31 % 90), None) for i in range(5000)] + [(None, "a b", None), (3, None, None), (3, None, None)]
+    docs = storage.materialize(spark.createDataFrame(rows, SCHEMA).coalesce(3), "test-order")
+    stored = {r.doc_id: at for at, r in enumerate(docs.select("doc_id", "_metadata.file_name", "_metadata.row_index").orderBy("file_name", "row_index").collect())}
+    found = packing.pack_in_order(docs, path("word_bpe_49k.json"), 128, 64).collect()
+    whole = packing.pack(docs, path("word_bpe_49k.json"), 128).collect()
+    assert Counter(tuple(r)[:5] for r in found) == Counter(tuple(r)[:5] for r in whole)
+    ends, places = Counter(), {}
+    for r in sorted(found, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id]
+        ends[r.sequence_id] += r.length
+        places.setdefault(r.sequence_id, []).append(stored[r.doc_id])
+    assert max(ends.values()) <= 128
+    assert sorted(ends) == list(range(len(ends)))
+    assert len(ends) <= 1.03 * sum(ends.values()) / 128
+    # no document is further from its place than a stretch and a block
+    done = 0
+    for number in sorted(places):
+        assert all(abs(at - done) < 600 for at in places[number] if at not in (stored[3], stored[None]))
+        done += len(places[number])
+    unstored = spark.createDataFrame(rows[:50], SCHEMA)
+    assert packing.pack_in_order(unstored, path("word_bpe_49k.json")).count() == 50
+    assert packing.pack_in_order(docs.limit(0), path("word_bpe_49k.json")).count() == 0
+
+
 def test_smallest_document_gives_way_to_two_that_fit_better():
     # greedy takes 7 and 2; replacing the 2 by two documents fills the sequence
     plan = packing.plan_sequences({7: 1, 2: 1, 1: 0}, 10)
