@@ -22,7 +22,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmesh import storage
@@ -51,14 +51,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` (signed 64-bit) of every row."""
+def fingerprints(docs: DataFrame, shingle_words: int, text_hash: Column | None = None) -> DataFrame:
+    """``doc_id, fingerprint`` (signed 64-bit) of every row, and ``text_hash`` if given."""
 
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", simhash("text").alias("fingerprint"))
+    more = [] if text_hash is None else [text_hash.alias("text_hash")]
+    return docs.select("doc_id", simhash("text").alias("fingerprint"), *more)
 
 
 def _signed(x: int) -> int:
@@ -140,6 +141,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, pa
     are ignored.
     """
     prints = storage.materialize(fingerprints(docs, shingle_words), "simhash")
+    components = _components(prints, radius, pairwise)
+    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def _components(prints: DataFrame, radius: int, pairwise: int = PAIRWISE) -> DataFrame:
+    """``fingerprint, root, component_id`` for each distinct fingerprint; ``root``
+    is the fingerprint that stands for its component."""
     first = storage.materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     links = storage.materialize(near_links(first, radius, pairwise), "simhash-links")
     stars = traversal.star_components(links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")))
@@ -148,14 +156,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4, pa
         "root", F.coalesce("root", "fingerprint")
     )
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    components = rooted.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rooted.join(named, "root").select("fingerprint", "root", "component_id")
 
 
 def keep_one_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` names their component: one document
-    of each group of near-duplicates. Rows without a ``doc_id`` are kept, since
-    nothing tells them apart."""
-    groups = near_duplicates(docs, shingle_words, radius)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, with all its columns: the
+    one with the smallest ``doc_id`` and, if several texts share it, the
+    smallest text hash. A document is a ``doc_id`` with a text, so different
+    texts under one ``doc_id`` are judged each for itself, and repeated rows stay
+    or go together. A null ``doc_id`` comes after all others."""
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    prints = storage.materialize(fingerprints(docs.select("doc_id", "text"), shingle_words, text_hash), "simhash")
+    rooted = prints.join(_components(prints, radius).select("fingerprint", "root"), "fingerprint")
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    members = storage.materialize(rooted.select("root", document.alias("document")), "simhash-members")
+    best = members.groupBy("root").agg(F.min("document").alias("best"))
+    gone = members.join(best, "root").where(~F.col("document").eqNullSafe(F.col("best"))).select(
+        F.col("document.doc_id").alias("gone_id"), F.col("document.text_hash").alias("gone_hash")
+    )
+    same = docs["doc_id"].eqNullSafe(F.col("gone_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("gone_hash"))
+    return docs.join(gone, same, "left_anti")

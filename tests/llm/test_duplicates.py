@@ -112,6 +112,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_each_of_texts_that_share_a_doc_id(spark):
+    base = " ".join(f"w{i}" for i in range(400))
+    # made-up rows: 5 has a near-duplicate of 3 and a text of its own, 8 and null have two near-duplicates each
+    other, third = base.replace("w", "x"), base.replace("w", "y")
+    rows = [(3, base), (5, base + " end"), (5, "far away"), (8, other), (8, other + " end"), (None, third), (None, third + " end"), (None, base)]
+    kept = simhash.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), r.text.split()[0]) for r in kept) == [("3", "w0"), ("5", "far"), ("8", "x0"), ("None", "y0")]
+
+
 def test_groups_follow_chains():
     chain = [0b0, 0b1111, 0b11111111, 1 << 40 | 0xFFFFF << 20]
     assert np.array_equal(simhash._groups(chain, 4), [0, 0, 0, 3])
