@@ -5,7 +5,7 @@ that share shingles tend to agree in the smallest value of a random hash of
 their shingles (MinHash). Each of ``BANDS`` bands is one such hash; a window
 that agrees with a template window in any band is compared with the template in
 full: at least ``LEAST_CONTAINED`` of the template's shingles must occur around
-the window. A window that holds a single shingle of a template, the hardest
+the window, and the words that tell similar licenses apart must be unchanged. A window that holds a single shingle of a template, the hardest
 case, has one in ``WINDOW`` chances per band, so a band agrees in all but
 (1 - 1 / WINDOW) ^ BANDS = 0.02 % of the windows, and every shingle lies in two.
 
@@ -25,24 +25,76 @@ WINDOW = 8
 BANDS = 64
 LEAST_CONTAINED = 0.8
 
-# Notices by which authors put a work under a license.
+GPL_HEADER = "is free software: you can redistribute it and/or modify it under the terms of the"
+FOUNDATION = "Public License as published by the Free Software Foundation"
+BINARY = "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
+
+# Notices by which authors put a work under a license. Words in braces tell it
+# from similar licenses and must occur unchanged.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("Apache-2.0", "Licensed under the Apache License, {Version 2.0}."),
+    ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/{LICENSE-2.0}"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("LGPL-3.0", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons {Attribution 4.0} International License."),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons {Attribution-ShareAlike 4.0} International License."),
+    ("GPL", "This work is licensed under the {GNU General} Public License"),
+    ("GPL", f"This program {GPL_HEADER} {{GNU General}} {FOUNDATION}"),
+    ("LGPL", f"This library {GPL_HEADER} {{GNU Lesser General}} {FOUNDATION}"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, {v. 2.0}."),
+    ("AGPL", "This work is licensed under the {GNU Affero General} Public License"),
+    ("AGPL", f"This program {GPL_HEADER} {{GNU Affero General}} {FOUNDATION}"),
+    ("LGPL", "This work is licensed under the {GNU Lesser General} Public License"),
+    ("BSD-2-Clause", f"{BINARY} {{distribution. THIS SOFTWARE}} IS PROVIDED"),
+    ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, {provided that the above copyright} notice and this permission notice appear in all copies"),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("CC0-1.0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this software to the public domain worldwide"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons {Attribution 3.0} Unported License."),
+    ("CC-BY-SA-3.0", "This work is licensed under a Creative Commons {Attribution-ShareAlike 3.0} Unported License."),
+    ("CC-BY-4.0", "Licensed under {CC BY 4.0}."),
+    ("CC-BY-3.0", "Licensed under {CC BY 3.0}."),
+    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}."),
 ]
 
+# Versions of license families. A notice of a family names one if its text goes
+# on with the version, in one of the ways of ``_continuations``.
+VERSIONS = {"GPL": ["1", "2", "3"], "LGPL": ["2.1", "3"], "AGPL": ["3"], "EPL": ["1.0", "2.0"]}
+
+
+def _continuations(version: str) -> list[str]:
+    # a single number alone may as well belong to a list
+    starts = ("version ", "v", "v ", "") if "." in version else ("version ", "v", "v ")
+    return [f"{{{start}{version}}}{end}" for start in starts for end in ("", " of the License")] + [
+        f"either {{version {version}}} of the License"
+    ]
+
+
+def _telling(text: str) -> list[list[str]]:
+    """For each part in braces, the shingles that hold it whole."""
+    found = []
+    for part in re.finditer(r"\{(.*?)\}", text):
+        first, size = len(_template_words(text[: part.start()])), len(_template_words(part[1]))
+        words = _template_words(text)
+        starts = range(max(0, first + size - SHINGLE_WORDS), min(first, len(words) - SHINGLE_WORDS) + 1)
+        found.append([" ".join(words[i : i + SHINGLE_WORDS]) for i in starts])
+    return found
+
+
+def _versions(family: str, text: str) -> list[tuple[str, list[str]]]:
+    """Names of a family's versions with the shingles that tell each of them."""
+    end = " ".join(_template_words(text)[1 - SHINGLE_WORDS :])
+    return [
+        (f"{family}-{v if '.' in v else v + '.0'}", sorted({s for c in _continuations(v) for s in _telling(f"{end} {c}")[0]}))
+        for v in VERSIONS.get(family, [])
+    ]
+
 
 def _template_words(text: str) -> list[str]:
     return [w for w in re.split(r"[^\w]|_", text.lower()) if w]
@@ -73,7 +125,8 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
 
     One row per document and notice, with the largest share of the notice's
     shingles found in one place and the first such place (word number from 0).
-    ``notice`` is its number in ``notices``. Case, punctuation and white space
+    ``notice`` is its number in ``notices``. A notice of a license family is
+    reported under each version named there, or under the family's name. Case, punctuation and white space
     do not matter. Texts that are null, empty or shorter than a shingle have no
     notice; rows with equal ``doc_id`` count as one document; an empty table
     gives an empty result; other columns are ignored.
@@ -85,10 +138,15 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
         shingles = [" ".join(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)]
         if not shingles:
             raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words: {text!r}")
-        rows.append((name, number, sorted(set(shingles))))
-    longest = max(len(r[2]) for r in rows)
-    templates = spark.createDataFrame(rows, "license string, notice int, template array<string>")
-    pieces = [(n, [*s[at : at + WINDOW]]) for _, n, s in rows for at in range(0, len(s), WINDOW)]
+        rows.append((name, number, sorted(set(shingles)), _telling(text), _versions(name, text)))
+    # a version may follow within one more window
+    longest = max(len(r[2]) for r in rows) + WINDOW
+    templates = spark.createDataFrame(
+        rows,
+        "family string, notice int, template array<string>, telling array<array<string>>, "
+        "versions array<struct<name: string, shingles: array<string>>>",
+    )
+    pieces = [(n, [*s[at : at + WINDOW]]) for _, n, s, *_ in rows for at in range(0, len(s), WINDOW)]
     signatures = (
         spark.createDataFrame(pieces, "notice int, piece array<string>")
         .select("notice", F.posexplode(_bands(F.transform("piece", lambda s: F.xxhash64(s)))).alias("band", "least"))
@@ -123,9 +181,15 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
     retrieved = bands.join(F.broadcast(signatures), ["band", "least"]).join(F.broadcast(templates), "notice")
     shared = F.array_intersect("template", "around")
     first = F.array_min(F.transform(shared, lambda s: F.array_position("around", s))) - 1 + F.col("from")
-    verified = retrieved.select(
-        "doc_id", "license", "notice", (F.size(shared) / F.size("template")).alias("contained"), first.alias("word")
-    ).where(F.col("contained") >= LEAST_CONTAINED)
+    named = F.transform(F.filter("versions", lambda v: F.arrays_overlap(v["shingles"], "around")), lambda v: v["name"])
+    verified = (
+        retrieved.where(F.size(shared) / F.size("template") >= LEAST_CONTAINED)
+        .where(F.forall("telling", lambda t: F.arrays_overlap(t, "around")))
+        .select(
+            "doc_id", "notice", (F.size(shared) / F.size("template")).alias("contained"), first.alias("word"),
+            F.explode(F.when(F.size(named) > 0, named).otherwise(F.array("family"))).alias("license"),
+        )
+    )
     best = F.max(F.struct("contained", -F.col("word")))
     return (
         verified.groupBy("doc_id", "license", "notice")
