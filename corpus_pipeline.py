@@ -39,7 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, in an order in which every stretch follows the sources'
-    target weights."""
+    target weights until one of them runs out. No document is repeated, so the
+    end holds only the sources that have more text than their weight asks for."""
     return mixing.mix(docs)
 
 

@@ -1,4 +1,4 @@
-"""Interleaves sources so that every stretch of the corpus follows target weights.
+"""Interleaves sources by target weights, which every stretch follows until a source runs out.
 
 Pfair scheduling: the documents of a source are cut into blocks of equal size.
 Block k of a source with weight w may not start before k / w and is due by
