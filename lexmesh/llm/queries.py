@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from lexmesh import storage
 from lexmesh.llm import (
     exact_dedup,
+    fill_in_middle,
     licenses,
     mixing,
     packing,
+    resampling,
     sharding,
     simhash,
     token_files,
     topk_search,
     toxicity,
     url_filter,
+    wrappers,
 )
 from lexmesh.sources.tables import table_path
 
@@ -145,3 +148,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = simhash.near_duplicates(_table(spark, data_dir, "documents"), SHINGLE_WORDS, MOST_DIFFERENT_BITS)
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_features, weight, score, rank`` of every document; the tenth of
+    the longer ones that is most like the benchmark has ranks."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``page_id, url, text, n_chars``: the article of every web page."""
+    found = wrappers.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def rearranged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n, form, prefix_chars, middle_chars, output_sha256,
+    restored_sha256``: every document as a fill-in-the-middle text, with the
+    checksum of the original text rebuilt from it."""
+    cut = fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return cut.select(
+        "row.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
