@@ -34,7 +34,7 @@ TEXTS_AT_ONCE = 1024
 def _features(texts: pa.Array, longest: int, buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For n-grams of one word, two words and so on: the bucket of each one and
     the number of its text, in the order of the texts."""
-    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "").cast(pa.large_string())), BREAKS)
+    lists = pc.split_pattern_regex(pc.ascii_lower(pc.fill_null(texts, "")), BREAKS)
     words, owner = pc.list_flatten(lists), pc.list_parent_indices(lists)
     real = pc.greater(pc.binary_length(words), 0)  # a break at either end leaves an empty word
     coded = words.filter(real).dictionary_encode()
