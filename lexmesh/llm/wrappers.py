@@ -191,7 +191,8 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
                 if len(known) > HELD_HOSTS:
                     yield rows()
                     known.clear()
-        yield rows()
+        if known:  # a task may have no pages
+            yield rows()
 
     def merge(same_host: pd.DataFrame) -> pd.DataFrame:
         wrapper = new_wrapper()

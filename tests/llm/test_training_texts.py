@@ -54,7 +54,7 @@ def test_cuts_and_restored_texts(spark):
 @pytest.mark.parametrize("longest", [1, 3])
 def test_resampling_equals_plain_counting(spark, longest):
     rng = random.Random(5)
-    texts = [*TEXTS, *(" ".join(rng.choice(["Ab", "c-d", "é9", "Ünd", "z"]) for _ in range(rng.randrange(60))) for _ in range(300))]
+    texts = [*TEXTS, *(" ".join(rng.choice(["Ab", "c-d", "é9", "Ünd", "z"]) for _ in range(rng.randrange(60))) for _ in range(2500))]
     rows = [(i, t, 1) for i, t in enumerate(texts)] + [(None, texts[-1], 1), (5, texts[-1], 1), (5, texts[-1], 1)]
     target = ["Ab é9 Ab!", None, "c d Ab"]
 
@@ -115,7 +115,7 @@ def test_articles(spark):
     ]
     rows = [(i, f"http://h{i % 2}.org/{i}", html, "t") for i, (_, html, _) in enumerate(cases)] + [(99, None, cases[0][1], "t")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
-    found = {r.row.page_id: r.text for r in wrappers.extract(pages.union(pages).repartition(5)).collect()}
+    found = {r.row.page_id: r.text for r in wrappers.extract(pages.union(pages).repartition(50)).collect()}
     for i, (name, _, expected) in enumerate(cases):
         assert found[i] == expected, name
     assert found[99] == cases[0][2]
