@@ -13,6 +13,7 @@ cycle. So one cycle is scheduled, and any block finds its position by division.
 from __future__ import annotations
 
 import math
+from heapq import heappop, heappush
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from lexmesh.llm.running import with_running_total
 
 CYCLE = 1000
 BLOCK_BYTES = 1 << 16
+BUCKET_BYTES = 1 << 23
 
 
 def parts_of_cycle(weights: dict, cycle: int = CYCLE) -> dict:
@@ -43,33 +45,40 @@ def parts_of_cycle(weights: dict, cycle: int = CYCLE) -> dict:
 
 def schedule(parts: dict) -> list[tuple]:
     """``(source, turn, slot, release, deadline)`` for one cycle, slot by slot."""
-    cycle = sum(parts.values())
-    turn = dict.fromkeys(parts, 0)
+    cycle, sources = sum(parts.values()), sorted(parts, key=str)
+    waiting = [(0, at, 0) for at in range(len(sources))]  # release, source and turn
+    may_start: list[tuple[int, int, int, int]] = []
     out = []
     for slot in range(cycle):
-        windows = [
-            (-(-(turn[s] + 1) * cycle // n), str(s), s, turn[s] * cycle // n)
-            for s, n in parts.items()
-            if turn[s] < n and turn[s] * cycle // n <= slot
-        ]
-        deadline, _, source, release = min(windows, key=lambda x: x[:2])
-        out.append((source, turn[source], slot, release, deadline))
-        turn[source] += 1
+        while waiting and waiting[0][0] <= slot:
+            release, at, turn = heappop(waiting)
+            heappush(may_start, (-(-(turn + 1) * cycle // parts[sources[at]]), at, turn, release))
+        deadline, at, turn, release = heappop(may_start)
+        out.append((sources[at], turn, slot, release, deadline))
+        if turn + 1 < parts[sources[at]]:
+            heappush(waiting, ((turn + 1) * cycle // parts[sources[at]], at, turn + 1))
     return out
 
 
-def smoothed_weights(docs: DataFrame, power: float) -> dict:
+def source_sizes(docs: DataFrame, size: Column) -> dict:
+    """Bytes per source."""
+    return {r["source"]: r["size"] for r in docs.groupBy("source").agg(F.sum(size).alias("size")).collect()}  # one row per source
+
+
+def smoothed_weights(sizes: dict, power: float) -> dict:
     """A target weight per source: its share of the text to a power below 1,
     which gives small sources more room than they have by size."""
-    sizes = docs.groupBy("source").agg(F.sum(_size()).alias("size")).collect()  # one row per source
-    return {r["source"]: r["size"] ** power for r in sizes}
+    return {source: size**power for source, size in sizes.items()}
 
 
-def _size() -> Column:
-    return F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+def text_size() -> Column:
+    """Bytes of the text and one for its end."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def interleave(docs: DataFrame, weights: dict | None = None, power: float = 0.7, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def interleave(
+    docs: DataFrame, weights: dict | None = None, power: float = 0.7, block_bytes: int = BLOCK_BYTES, size: Column | None = None
+) -> DataFrame:
     """``row`` (all columns of ``docs``) with ``source``, ``target`` (its share),
     ``block``, ``position`` (the block's place in the schedule), ``release``,
     ``deadline`` and ``place`` (bytes before the document in its source).
@@ -80,22 +89,29 @@ def interleave(docs: DataFrame, weights: dict | None = None, power: float = 0.7,
     it, ``smoothed_weights`` sets them. Rows without a source are a source of
     their own, a null text has size 1 like an empty one, and an empty table
     gives an empty result. A document longer than a block delays its source's
-    next block, as if it filled several.
+    next block, as if it filled several. ``size`` is an expression for a
+    document's bytes if ``docs`` has no ``text``.
     """
     spark = docs.sparkSession
-    weights = smoothed_weights(docs, power) if weights is None else weights
+    size = text_size() if size is None else size
+    sizes = source_sizes(docs, size)
+    weights = smoothed_weights(sizes, power) if weights is None else weights
     parts = parts_of_cycle(weights) if weights else {}
     cycle = sum(parts.values())
     plan = [(s, parts[s], parts[s] / cycle, turn, slot, release, due) for s, turn, slot, release, due in schedule(parts)]
     slots = spark.createDataFrame(
         plan, "planned string, parts long, target double, turn long, slot long, release_slot long, due_slot long"
     )
-    rows = docs.select(F.struct("*").alias("row"), F.col("source").cast("string").alias("source"), F.col("doc_id").alias("id"))
-    size = F.coalesce(F.octet_length("row.text"), F.lit(0)) + 1
-    placed = with_running_total(rows, ["source"], F.col("id"), ["id"], size, "place")
-    blocks = placed.withColumn("block", F.floor(F.col("place") / block_bytes))
-    known = spark.createDataFrame([(s, n) for s, n in parts.items()], "named string, of_cycle long")
-    turns = blocks.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("named")), "left").withColumn(
+    known = spark.createDataFrame(
+        [(s, parts.get(s), 1 + n // BUCKET_BYTES) for s, n in sizes.items()], "named string, of_cycle long, buckets long"
+    )
+    rows = docs.select(
+        F.struct("*").alias("row"), F.col("source").cast("string").alias("source"), F.col("doc_id").alias("id"), size.alias("size")
+    )
+    # one row per source
+    rows = rows.join(F.broadcast(known), F.col("source").eqNullSafe(F.col("named")))
+    placed = with_running_total(rows, ["source"], F.col("id"), ["id"], F.col("size"), "place", F.col("buckets"))
+    turns = placed.withColumn("block", F.floor(F.col("place") / block_bytes)).withColumn(
         "of_cycle", F.coalesce("of_cycle", F.raise_error(F.concat(F.lit("no weight for source "), "source")).cast("long"))
     )
     # the schedule of one cycle has as many rows as the cycle has slots

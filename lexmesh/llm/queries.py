@@ -137,8 +137,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, source, target, block, position, release, deadline, place``:
     where each document stands in the mix of sources."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    mixed = mixing.interleave(docs)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.text_size().alias("size"))
+    mixed = mixing.interleave(docs, size=F.col("size"))
     return mixed.select("row.doc_id", "source", "target", "block", "position", "release", "deadline", "place")
 
 

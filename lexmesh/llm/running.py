@@ -15,25 +15,39 @@ BUCKETS = 256
 
 
 def with_running_total(
-    rows: DataFrame, keys: list[str], spread: Column, order: list[str], amount: Column, name: str, buckets: int = BUCKETS
+    rows: DataFrame, keys: list[str], spread: Column, order: list[str], amount: Column, name: str, buckets: Column | int = BUCKETS
 ) -> DataFrame:
     """``rows`` with ``name``: the sum of ``amount`` over the rows before it in
     its group of ``keys`` (0 for the first one).
 
     Rows of a group are ordered by hash bucket of ``spread`` and then by
-    ``order``; ties in ``order`` take any order. ``rows`` is read twice, so
-    pass a stored table or a plain scan. Null keys form a group of their own.
+    ``order``; ties in ``order`` take any order. ``buckets`` is the number of
+    buckets of a row's group, which should grow with the size of its rows. ``rows``
+    is read twice, so pass a stored table or a plain scan. Null keys form a group
+    of their own.
     """
-    cut = rows.withColumn("_bucket", F.pmod(F.xxhash64(spread), F.lit(buckets))).withColumn("_amount", amount.cast("long"))
-    groups = [*keys, "_bucket"]
-    totals = cut.groupBy(*groups).agg(F.sum("_amount").alias("_sum"))
-    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(
-        *[F.col(k).alias(f"_of_{k}") for k in groups], F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start")
-    )
-    before = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    count = F.lit(buckets) if isinstance(buckets, int) else buckets
+    # a struct is never null itself, so the join below keeps the partitions of the window
+    place = F.struct(F.struct(*keys).alias("of"), F.pmod(F.xxhash64(spread), count).alias("bucket"))
+    cut = rows.withColumn("_bucket", place).withColumn("_amount", amount.cast("long"))
+    totals = cut.groupBy("_bucket").agg(F.sum("_amount").alias("_sum"))
+    earlier = Window.partitionBy("_bucket.of").orderBy("_bucket.bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    before = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     inside = cut.withColumn("_inside", F.coalesce(F.sum("_amount").over(before), F.lit(0)))
-    same = F.lit(True)
-    for k in groups:
-        same = same & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
-    return inside.join(starts, same).select(*rows.columns, (F.col("_start") + F.col("_inside")).alias(name))
+    return inside.join(starts, "_bucket").select(*rows.columns, (F.col("_start") + F.col("_inside")).alias(name))
+
+
+def with_start(rows: DataFrame, outer: list[str], inner: str, amount: str, name: str) -> DataFrame:
+    """``rows`` with ``name``: the sum of ``amount`` over all rows before it in the
+    order of ``outer`` and ``inner``, which holds no nulls.
+
+    One task counts through the totals of each value of ``outer``, and one per
+    value through its rows. ``rows`` is read twice.
+    """
+    so_far = Window.orderBy(*outer).rowsBetween(Window.unboundedPreceding, -1)
+    groups = rows.groupBy(*outer).agg(F.sum(amount).alias("_sum"))
+    starts = groups.select(*outer, F.coalesce(F.sum("_sum").over(so_far), F.lit(0)).alias("_start"))
+    before = Window.partitionBy(*outer).orderBy(inner).rowsBetween(Window.unboundedPreceding, -1)
+    inside = rows.withColumn("_inside", F.coalesce(F.sum(amount).over(before), F.lit(0)))
+    return inside.join(starts, outer).select(*rows.columns, (F.col("_start") + F.col("_inside")).alias(name))
