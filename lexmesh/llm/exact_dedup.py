@@ -1,16 +1,17 @@
 """Exact deduplication by sorting the contents.
 
-Sampled splitters range-partition the texts, every partition is sorted (on disk
-where it does not fit in memory), and equal texts end up next to each other,
-where they are compared in full. The splitters hold only the start of a text,
-with its SHA-256 to tell texts with a common start apart, so that the sample
-stays small however long the texts are. No hash decides equality in the sort.
+Sampled splitters range-partition the texts, every partition is sorted by text
+(on disk where it does not fit in memory), and equal texts end up next to each
+other, where they are compared in full. The splitters hold only the start of a
+text, with its SHA-256 to tell texts with a common start apart, so that the
+sample stays small however long the texts are. No hash decides equality.
 
 A text with very many copies would put all of them into one range. Texts that
-make up more than ``heavy_share`` of all rows are found first by their
-SHA-256; there are fewer than ``1 / heavy_share`` of them, so this list is
-small at any size. Their copies carry a slot number as a second sort key, which
-lets the splitters cut the group, and take their group's figures from the list.
+make up more than ``heavy_share`` of all rows are spotted by their SHA-256; there
+are fewer than ``1 / heavy_share`` of them at any size. Their copies carry a slot
+number as a second sort key, which lets the splitters cut the group. The figures of
+the whole group come from an aggregation by text, in which every task first merges
+the copies that it holds.
 """
 
 from __future__ import annotations
@@ -48,17 +49,19 @@ def mark_copies(
     content = normalise(F.coalesce("row.text", F.lit("")))
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id")).withColumn("sha", F.sha2(content, 256))
     limit = docs.count() * heavy_share
+    frequent = rows.groupBy("sha").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > limit).select("sha")
+    # fewer than 1 / heavy_share rows can pass the filter on n, and so can texts
     heavy = (
-        rows.groupBy("sha")
+        rows.join(F.broadcast(frequent), "sha")
+        .groupBy(content.alias("content"), "sha")
         .agg(F.count(F.lit(1)).alias("heavy_size"), best("id").alias("heavy_id"))
-        .where(F.col("heavy_size") > limit)
+        .select("sha", "heavy_size", "heavy_id")
     )
     spread = F.when(F.col("heavy_size").isNull(), 0).otherwise(F.pmod(F.xxhash64("id"), F.lit(SLOTS)))
-    # fewer than 1 / heavy_share rows can pass the filter on heavy_size
     ranges = rows.join(F.broadcast(heavy), "sha", "left").withColumn("slot", spread)
     splitter = [F.substring(content, 1, SPLITTER_CHARACTERS), F.col("sha"), F.col("slot")]
     ranges = ranges.repartitionByRange(*splitter)
-    equal = Window.partitionBy(*splitter, content)
+    equal = Window.partitionBy(content, *splitter)  # in this order they are the sort key
     first = equal.orderBy(F.asc_nulls_last("id") if keep == "smallest" else F.desc_nulls_last("id"))
     marked = ranges.select(
         "row",
