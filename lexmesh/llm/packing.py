@@ -30,11 +30,12 @@ from pyspark.sql import functions as F
 
 from lexmesh import storage
 from lexmesh.llm import token_ids
-from lexmesh.llm.running import with_running_total
+from lexmesh.llm.running import with_running_total, with_start
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 STRETCH_SEQUENCES = 256
 BLOCK_ROWS = 200
+STRETCHES_AT_ONCE = 4096
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, kept: str = "") -> DataFrame:
@@ -171,7 +172,8 @@ def _stored_order(docs: DataFrame) -> DataFrame:
 def _pack_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
     """``pieces`` of one stretch with ``nth`` (their sequence in the stretch) and
     ``offset``. Sequences are numbered by the place of their first document."""
-    pieces = pieces.sort_values(["file", "row", "piece"], ignore_index=True)
+    pieces = pieces.assign(number=pieces["file"].str.extract(r"^part-(\d+)", expand=False).astype(float).fillna(0))
+    pieces = pieces.sort_values(["number", "file", "row", "piece"], ignore_index=True).drop(columns="number")
     waiting = {length: iter(at) for length, at in pieces.groupby("length").indices.items()}
     sequences = []
     for used, times in plan_sequences(pieces["length"].value_counts().to_dict(), capacity):
@@ -187,30 +189,30 @@ def _pack_stretch(pieces: pd.DataFrame, capacity: int) -> pd.DataFrame:
 def pack_in_order(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, stretch: int = STRETCH_SEQUENCES) -> DataFrame:
     """Like ``pack``, but sequences follow the order in which ``docs`` is stored.
 
-    The order of file names and rows is cut into stretches of about ``stretch``
+    The order of files and rows is cut into stretches of about ``stretch``
     sequences. A sequence only holds documents of one stretch, and
     ``sequence_id`` counts through the stretches, so whatever holds for every
     stretch of the documents, such as a mix of sources, holds for the sequences.
     """
     pieces = storage.materialize(cut_pieces(_stored_order(docs), tokenizer_path, capacity, "file string, row long"), "pieces")
     block = F.floor(F.col("row") / BLOCK_ROWS)
-    # a single task counts through the blocks, each one row for BLOCK_ROWS documents
-    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = pieces.groupBy("file", block.alias("block")).agg(F.sum("length").alias("size"))
-    before = F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    stretches = sizes.select("file", "block", F.floor(before / (stretch * capacity)).alias("stretch"))
-    schema = f"{PIECES}, file string, row long, block long, stretch long, nth long, offset long"
+    # part files are numbered, with more digits where five are too few
+    number = F.coalesce(F.regexp_extract("file", r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
+    sizes = pieces.groupBy(number.alias("number"), "file", block.alias("block")).agg(F.sum("length").alias("size"))
+    begun = with_start(storage.materialize(sizes, "stretch-sizes"), ["number", "file"], "block", "size", "before")
+    stretches = begun.select("file", "block", F.floor(F.col("before") / (stretch * capacity)).alias("stretch"))
+    schema = f"{PIECES}, file string, row long, stretch long, nth long, offset long"
     packed = storage.materialize(
         pieces.withColumn("block", block)
         .join(stretches, ["file", "block"])
-        .select(*pieces.columns, "block", "stretch")
+        .select(*pieces.columns, "stretch")
         .groupBy("stretch")
         .applyInPandas(lambda rows: _pack_stretch(rows, capacity), schema)
-        .drop("file", "row", "block"),
+        .drop("file", "row"),
         "packed",
     )
-    previous = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     counts = packed.groupBy("stretch").agg((F.max("nth") + 1).alias("sequences"))
-    first = counts.select("stretch", F.coalesce(F.sum("sequences").over(previous), F.lit(0)).alias("first"))
+    counts = counts.withColumn("far", F.floor(F.col("stretch") / STRETCHES_AT_ONCE))
+    first = with_start(counts, ["far"], "stretch", "sequences", "first").select("stretch", "first")
     columns = [c.split()[0] for c in PIECES.split(", ")]
-    return packed.join(F.broadcast(first), "stretch").select(*columns, (F.col("first") + F.col("nth")).alias("sequence_id"), "offset")
+    return packed.join(first, "stretch").select(*columns, (F.col("first") + F.col("nth")).alias("sequence_id"), "offset")
