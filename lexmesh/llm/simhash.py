@@ -174,5 +174,7 @@ def keep_one_each(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> D
     gone = members.join(best, "root").where(~F.col("document").eqNullSafe(F.col("best"))).select(
         F.col("document.doc_id").alias("gone_id"), F.col("document.text_hash").alias("gone_hash")
     )
-    same = docs["doc_id"].eqNullSafe(F.col("gone_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("gone_hash"))
-    return docs.join(gone, same, "left_anti")
+    # the columns of docs stay in a struct, so that they may have any name
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), text_hash.alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("gone_id")) & (F.col("hash") == F.col("gone_hash"))
+    return rows.join(gone, same, "left_anti").select("row.*")

@@ -124,3 +124,10 @@ def test_one_each_of_texts_that_share_a_doc_id(spark):
 def test_groups_follow_chains():
     chain = [0b0, 0b1111, 0b11111111, 1 << 40 | 0xFFFFF << 20]
     assert np.array_equal(simhash._groups(chain, 4), [0, 0, 0, 3])
+
+
+def test_near_duplicates_with_any_column_names(spark):
+    text = " ".join(f"w{i}" for i in range(300))
+    rows = [(1, text, 1, "a", "b"), (2, text + " end", 1, "a", "b"), (3, "something else", 2, "c", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, gone_id long, gone_hash string, row string")
+    assert sorted(map(tuple, simhash.keep_one_each(docs).collect())) == [rows[0], rows[2]]
