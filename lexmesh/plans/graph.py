@@ -18,7 +18,8 @@ from lexmesh import storage
 from lexmesh.functions import formats
 from lexmesh.operators import graph as g
 from lexmesh.operators import recommend as rec
-from lexmesh.operators import sketches, traversal
+from lexmesh.operators import cohesion, sketches, traversal
+from lexmesh.operators import influence as inf
 from lexmesh.sources import adjacency, requests, tables, textfiles
 
 # The user of the single-user queries, and the length of every top list.
@@ -440,15 +441,14 @@ def approx_friends_of_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.candidate_counts(g.candidates(_graph(spark, data_dir)))
 
 
-MUTUAL_FRIENDS_OF_PAIR_SQL = f"""
-WITH {_VALID_SQL}
+MUTUAL_FRIENDS_OF_PAIR_SQL = graph_sql("""
 SELECT a.id AS user_id, b.id AS candidate_id, a.owner_id AS friend_id, v.file_name, v.line_no, count(*) AS n
 FROM (SELECT DISTINCT user_id, candidate_id FROM recommendation_questions WHERE candidate_id IS NOT NULL) q
 JOIN members a ON a.id = q.user_id
 JOIN members b ON b.id = q.candidate_id AND a.rid = b.rid AND a.pos <> b.pos
 JOIN valid v ON v.rid = a.rid
 GROUP BY ALL
-"""
+""")
 
 
 def mutual_friends_of_pair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -480,3 +480,33 @@ def recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, added, dropped, reordered``: users whose stored top list changed
     between the two latest snapshots."""
     return rec.snapshot_changes(tables.recommendation_snapshots(spark, data_dir))
+
+
+def user_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, score``: how much attention of influential users each user gets."""
+    return inf.influence(_graph(spark, data_dir))
+
+
+def user_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, core``: how deep inside the dense part of the friend graph users sit."""
+    return cohesion.core_numbers(_graph(spark, data_dir))
+
+
+USER_CLUSTERING_SQL = graph_sql("""
+, friends AS (
+  SELECT DISTINCT unnest([user_id, friend_id]) AS a, unnest([friend_id, user_id]) AS b FROM edges WHERE user_id <> friend_id),
+degrees AS (SELECT a, count(*) AS friends FROM friends GROUP BY a),
+corners AS (
+  SELECT x.a, count(*) AS triangles FROM friends x JOIN friends y ON x.a = y.a AND x.b < y.b
+  JOIN friends z ON z.a = x.b AND z.b = y.b GROUP BY x.a),
+ids AS (SELECT user_id FROM valid UNION SELECT friend_id FROM edges)
+SELECT user_id, coalesce(friends, 0) AS friends, coalesce(triangles, 0) AS triangles,
+  CASE WHEN friends > 1 THEN coalesce(triangles, 0) / (friends * (friends - 1) / 2) END AS clustering
+FROM ids LEFT JOIN degrees d ON d.a = user_id LEFT JOIN corners c ON c.a = user_id
+""")
+
+
+def user_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, friends, triangles, clustering``: how many of a user's friends are
+    friends with each other."""
+    return cohesion.clustering(_graph(spark, data_dir))

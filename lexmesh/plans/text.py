@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lexmesh import storage
 from lexmesh.functions import formats
 from lexmesh.functions import tokens as tok
-from lexmesh.operators import sketches, words
+from lexmesh.operators import phrases, sketches, words
 from lexmesh.sources import tables, textfiles
 
 TOP_WORDS = 100
@@ -118,12 +118,10 @@ def word_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Each style is written as text files in its own folder; the result is read
     back from those files.
     """
-    counts = _space_counts(spark, data_dir)
-    colon = counts.select(F.lit("colon").alias("style"), formats.colon_line("word", "n").alias("line"), "word")
-    padded = counts.select(F.lit("padded").alias("style"), formats.padded_line("word", "n").alias("line"), "word")
+    counts = storage.materialize(_space_counts(spark, data_dir), "word-count-report-counts").sortWithinPartitions("word")
     path = storage.fresh_dir(spark, "word-count-report")
-    report = colon.unionByName(padded).sortWithinPartitions("style", "word")
-    report.select("style", "line").write.partitionBy("style").option("lineSep", "\n").text(path)
+    for style, line in (("colon", formats.colon_line), ("padded", formats.padded_line)):
+        textfiles.write_lines(counts.select(line("word", "n").alias("line")), f"{path}/style={style}")
     back = spark.read.option("lineSep", "\n").text(path)
     colon_back = back.where(F.col("style") == "colon").select(
         "style",
@@ -244,3 +242,42 @@ WHERE rank <= 10
 def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """``file_name, word, n, score, rank``: ten words that set each file apart."""
     return words.file_keywords(_corpus(spark, data_dir))
+
+
+# A phrase recurs if at least this many lines hold it, and one in a thousand.
+PHRASE_LINES = 10
+PHRASE_SHARE = 1000
+
+
+def frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``phrase, words, lines``: sequences of two or more whitespace tokens, of any
+    length, that at least ten lines and a thousandth of all lines hold."""
+    lines = storage.materialize(
+        _corpus_unspread(spark, data_dir)
+        .dropDuplicates(["file_name", "line_no"])
+        .select(tok.whitespace_tokens("value").alias("words")),
+        "phrase-lines",
+    )
+    return phrases.frequent_phrases(lines, max(PHRASE_LINES, -(-lines.count() // PHRASE_SHARE)))
+
+
+SPELLING_VARIANTS_SQL = f"""
+WITH counts AS MATERIALIZED (SELECT word, count(*) AS n FROM ({_WHITESPACE_TOKENS}) GROUP BY word),
+shorter AS (
+  SELECT word, n, i, substr(word, 1, i - 1) || substr(word, i + 1) AS rest
+  FROM (SELECT word, n, unnest(range(1, length(word) + 1)) AS i FROM counts)),
+variants AS (
+  SELECT a.word AS a, a.n AS na, b.word AS b, b.n AS nb
+  FROM shorter a JOIN shorter b ON a.i = b.i AND a.rest = b.rest AND a.word < b.word
+  UNION ALL
+  SELECT DISTINCT a.word, a.n, b.word, b.n FROM shorter a JOIN counts b ON a.rest = b.word)
+SELECT CASE WHEN f THEN a ELSE b END AS word, CASE WHEN f THEN b ELSE a END AS variant,
+  greatest(na, nb) AS n, least(na, nb) AS variant_n
+FROM (SELECT *, na > nb OR (na = nb AND a < b) AS f FROM variants)
+"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``word, variant, n, variant_n``: corpus words that differ by one character,
+    the more frequent one first."""
+    return phrases.spelling_variants(word_count_whitespace(spark, data_dir))

@@ -12,9 +12,10 @@ run is the current output (:func:`new_run`, :func:`current_run`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexmesh import storage
 from lexmesh.functions import formats
 from lexmesh.storage import AppendLog
 
@@ -32,15 +33,27 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
 
 
 def read_located_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, value`` of a text file or of every file below a folder.
+    """``file_name, line_no, value`` of a text file or of every file below a folder;
+    ``line_no`` counts the lines of each file from 1.
 
-    ``line_no`` tells the lines of a file apart and keeps their order, but has
-    gaps: no task knows how many lines come before its part of a file.
+    A large file is read by several tasks, and none of them knows how many lines
+    come before its part. The lines are stored once with their places in the part;
+    the parts' line counts then tell where each part begins.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
-    return lines.select(
-        F.col("_metadata.file_path").alias("file_name"), F.monotonically_increasing_id().alias("line_no"), "value"
+    stored = storage.materialize(
+        lines.select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("part"),
+            F.monotonically_increasing_id().alias("at"),
+            "value",
+        ),
+        "located-lines",
     )
+    parts = stored.groupBy("file_name", "part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("file_name", "part", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return stored.join(starts, ["file_name", "part"]).select("file_name", (F.col("at") + F.col("shift")).alias("line_no"), "value")
 
 
 def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
