@@ -17,10 +17,12 @@ those listed together are compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ from lexmesh.operators import traversal
 
 BITS = 64
 PAIRWISE = 512
+TEXTS_AT_ONCE = 256
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _STEP = 1 << 16
 
@@ -54,12 +57,20 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, shingle_words: int, text_hash: Column | None = None) -> DataFrame:
     """``doc_id, fingerprint`` (signed 64-bit) of every row, and ``text_hash`` if given."""
 
-    @F.pandas_udf("long")
-    def simhash(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t, shingle_words) for t in texts], dtype="int64")
+    kept = ["doc_id"] if text_hash is None else ["doc_id", "text_hash"]
+
+    def simhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                fingerprint(text, shingle_words)
+                for at in range(0, batch.num_rows, TEXTS_AT_ONCE)
+                for text in batch["text"].slice(at, TEXTS_AT_ONCE).to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(found, pa.int64())], [*kept, "fingerprint"])
 
     more = [] if text_hash is None else [text_hash.alias("text_hash")]
-    return docs.select("doc_id", simhash("text").alias("fingerprint"), *more)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *more)
+    return rows.mapInArrow(simhash, ", ".join(f"{c} long" for c in [*kept, "fingerprint"]))
 
 
 def _signed(x: int) -> int:
