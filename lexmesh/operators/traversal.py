@@ -1,6 +1,6 @@
-"""Graph traversals: connected components and bounded-hop reach.
+"""Graph traversals: connected components, bounded-hop reach and shortest chains.
 
-Both are iterative DataFrame jobs driven by a short loop on the driver; the
+All are iterative DataFrame jobs driven by a short loop on the driver; the
 driver only reads a row count and a checksum per round. Each round's
 table is written to the shared folder and read back, which cuts the lineage so
 that plans stay small and a lost executor only recomputes one round.
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from lexmesh import storage
 from lexmesh.operators import graph as g
+from lexmesh.operators.cohesion import friendships
+
 
 def _undirected(graph: DataFrame) -> DataFrame:
     """Distinct links as ``hi, lo`` with ``hi > lo``; self-loops carry no link."""
@@ -78,6 +80,24 @@ def connected_components(graph: DataFrame) -> DataFrame:
     return out.select(F.col("id").alias("user_id"), F.coalesce("root", "id").alias("component_id"))
 
 
+def _in_chunks(links: DataFrame, tile: int) -> tuple[DataFrame, DataFrame]:
+    """``node, chunks`` and ``node, chunk, next, next_chunks``: the distinct links
+    ``node, next`` with each node's links dealt to chunks of about ``tile``."""
+    degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
+    chunks = storage.materialize(
+        degree.select("node", g.chunk_count(F.col("degree"), tile).alias("chunks")), "reach-chunks"
+    )
+    # Each link carries the chunk count of the node it leads to, so a new
+    # frontier row knows how many chunks to fan out to without another join.
+    chunked = (
+        links.join(chunks, "node")
+        .select("node", "next", F.pmod(F.xxhash64("next"), F.col("chunks")).cast("int").alias("chunk"))
+        .join(chunks.select(F.col("node").alias("next"), F.col("chunks").alias("next_chunks")), "next", "left")
+        .select("node", "chunk", "next", F.coalesce("next_chunks", F.lit(0)).alias("next_chunks"))
+    )
+    return chunks, storage.materialize(chunked, "reach-links")
+
+
 def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g.TILE) -> DataFrame:
     """``user_id, hops, users``: distinct ids first reached at each hop count.
 
@@ -93,19 +113,7 @@ def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g
     frontier row is repeated once per chunk of its node.
     """
     links = g.edges(graph).select(F.col("user_id").alias("node"), F.col("friend_id").alias("next")).distinct()
-    degree = links.groupBy("node").agg(F.count(F.lit(1)).alias("degree"))
-    chunks = storage.materialize(
-        degree.select("node", g.chunk_count(F.col("degree"), tile).alias("chunks")), "reach-chunks"
-    )
-    # Each link carries the chunk count of the node it leads to, so a new
-    # frontier row knows how many chunks to fan out to without another join.
-    chunked = (
-        links.join(chunks, "node")
-        .select("node", "next", F.pmod(F.xxhash64("next"), F.col("chunks")).cast("int").alias("chunk"))
-        .join(chunks.select(F.col("node").alias("next"), F.col("chunks").alias("next_chunks")), "next", "left")
-        .select("node", "chunk", "next", F.coalesce("next_chunks", F.lit(0)).alias("next_chunks"))
-    )
-    chunked = storage.materialize(chunked, "reach-links")
+    chunks, chunked = _in_chunks(links, tile)
     src = sources.select(F.col("user_id").alias("source")).distinct()
     start = src.join(chunks.select(F.col("node").alias("source"), "chunks"), "source", "left").select(
         "source", F.col("source").alias("node"), F.coalesce("chunks", F.lit(0)).alias("chunks"), F.lit(0).alias("hops")
@@ -127,3 +135,73 @@ def reach(graph: DataFrame, sources: DataFrame, max_hops: int = 3, tile: int = g
         seen = seen.unionByName(frontier)
     found = seen.where(F.col("hops") > 0)
     return found.groupBy(F.col("source").alias("user_id"), "hops").agg(F.count(F.lit(1)).alias("users"))
+
+
+def shortest_chains(graph: DataFrame, asked: DataFrame, tile: int = g.TILE) -> DataFrame:
+    """``user_id, candidate_id, hops, chain``: for every distinct pair of ``asked``
+    without nulls, the fewest steps from friend to friend between the two and the
+    ids on one such way, both ends included.
+
+    Two different ids are friends if one lists the other. A pair of equal ids has
+    0 hops, known to the graph or not; without a way, both columns are null.
+
+    Only pairs within one connected component are searched. The search grows
+    rings of equal distance around both ends, each time on the side whose rings
+    are smaller, and a pair is done as soon as its two rings meet: the distance
+    is then the sum of their radii. Ends of finished pairs grow no further.
+    """
+    pairs = asked.select("user_id", "candidate_id").dropna().distinct()
+    pairs = storage.materialize(pairs, "chain-pairs")
+    part = storage.materialize(connected_components(graph), "chain-parts")
+    candidate_part = part.select(F.col("user_id").alias("candidate_id"), F.col("component_id").alias("other_id"))
+    left = (
+        pairs.where("user_id <> candidate_id").join(part, "user_id").join(candidate_part, "candidate_id")
+        .where("component_id = other_id").select("user_id", "candidate_id")
+    )
+    left = storage.materialize(left, "chain-left")
+    links = friendships(graph).select(F.col("a").alias("node"), F.col("b").alias("next"))
+    chunks, links = _in_chunks(links, tile)
+
+    def start(side: str) -> DataFrame:
+        ends = left.select(F.col(side).alias("node")).distinct().join(chunks, "node")
+        return storage.materialize(ends.select(F.col("node").alias("end"), "node", "chunks", F.array("node").alias("way")), "ring")
+
+    rings = {side: start(side) for side in ("user_id", "candidate_id")}
+    inner = {side: ring.limit(0) for side, ring in rings.items()}
+    sizes = {side: ring.count() for side, ring in rings.items()}
+    found = pairs.where("user_id = candidate_id").select("user_id", "candidate_id", F.array("user_id").alias("chain"))
+    while not left.isEmpty():
+        side = min(sizes, key=sizes.get)
+        ring = rings[side].join(left.select(F.col(side).alias("end")), "end", "left_semi")
+        # friends of a ring lie in the next ring, in this one or in the one before
+        wider = _next_ring(ring, links).join(
+            ring.select("end", "node").unionByName(inner[side].select("end", "node")), ["end", "node"], "left_anti"
+        )
+        inner[side], rings[side] = ring, storage.materialize(wider, "ring")
+        sizes[side] = rings[side].count()
+        met = storage.materialize(_meetings(left, rings["user_id"], rings["candidate_id"]), "chains")
+        found = found.unionByName(met)
+        left = storage.materialize(left.join(met, ["user_id", "candidate_id"], "left_anti"), "chain-left")
+    return pairs.join(found, ["user_id", "candidate_id"], "left").select(
+        "user_id", "candidate_id", F.when(F.col("chain").isNotNull(), F.size("chain") - 1).alias("hops"), "chain"
+    )
+
+
+def _next_ring(ring: DataFrame, links: DataFrame) -> DataFrame:
+    """``end, node, chunks, way`` for all friends of a ring's nodes, with one way to each."""
+    fanned = ring.select("end", "node", "way", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    steps = fanned.join(links, ["node", "chunk"]).groupBy("end", "next").agg(
+        F.min("way").alias("way"), F.first("next_chunks").alias("chunks")
+    )
+    return steps.select("end", F.col("next").alias("node"), "chunks", F.concat("way", F.array("next")).alias("way"))
+
+
+def _meetings(pairs: DataFrame, from_user: DataFrame, from_candidate: DataFrame) -> DataFrame:
+    """``user_id, candidate_id, chain`` of the pairs whose two rings share a node."""
+    there = from_user.select(F.col("end").alias("user_id"), "node", "way")
+    back = from_candidate.select(F.col("end").alias("candidate_id"), "node", F.reverse("way").alias("way_back"))
+    rest = F.expr("slice(way_back, 2, size(way_back))")
+    return (
+        pairs.join(there, "user_id").join(back, ["candidate_id", "node"])
+        .groupBy("user_id", "candidate_id").agg(F.min(F.concat("way", rest)).alias("chain"))
+    )

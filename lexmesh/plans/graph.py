@@ -510,3 +510,9 @@ def user_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """``user_id, friends, triangles, clustering``: how many of a user's friends are
     friends with each other."""
     return cohesion.clustering(_graph(spark, data_dir))
+
+
+def friend_chain_of_pair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``user_id, candidate_id, hops, chain``: the shortest chain of friends between
+    the two users of every pair that was asked about."""
+    return traversal.shortest_chains(_graph(spark, data_dir), tables.recommendation_questions(spark, data_dir))
