@@ -1,16 +1,19 @@
-"""Finds license notices in texts, also where some words were changed.
-
-A text is read as overlapping windows of word shingles. A window and a template
-that share shingles tend to agree in the smallest value of a random hash of
-their shingles (MinHash). Each of ``BANDS`` bands is one such hash; a window
-that agrees with a template window in any band is compared with the template in
-full: at least ``LEAST_CONTAINED`` of the template's shingles must occur around
-the window, and the words that tell similar licenses apart must be unchanged. A window that holds a single shingle of a template, the hardest
-case, has one in ``WINDOW`` chances per band, so a band agrees in all but
-(1 - 1 / WINDOW) ^ BANDS = 0.02 % of the windows, and every shingle lies in two.
-
-Windows without any shingle of a template cannot agree in a band. They are
-recognised by a look-up and get no signature.
+"""Finds license notices and license texts in documents, also where some words
+were changed.
+
+A document is read as overlapping windows of ``WINDOW`` word shingles, one
+starting at every ``STEP``-th shingle; a template as its stretches of the same
+length, one starting at every shingle. Each of ``BANDS`` bands is a random hash
+of shingles, and a window and a stretch that agree in the smallest value of a
+band (MinHash) bring the template up for an exact comparison: at least
+``LEAST_CONTAINED`` of its shingles must occur around the window, and the words
+that tell similar licenses apart must be unchanged.
+
+Five unchanged shingles in a row hold a window that equals a stretch and so
+agrees in every band: templates of seven or more shingles are found for certain.
+The hardest case is a template of one shingle. It lies in two windows that have
+six shingles together and is the smallest of either with chance
+1/4 + 1/4 - 1/6 = 1/3, so that (2/3) ^ BANDS = 0.006 % of such notices are missed.
 """
 
 from __future__ import annotations
@@ -21,16 +24,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-WINDOW = 8
-BANDS = 64
+WINDOW = 4
+STEP = 2
+BANDS = 24
 LEAST_CONTAINED = 0.8
 
 GPL_HEADER = "is free software: you can redistribute it and/or modify it under the terms of the"
 FOUNDATION = "Public License as published by the Free Software Foundation"
+# Words after the end of a notice that may name the version of its license.
+VERSION_WORDS = 8
 BINARY = "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the"
 
-# Notices by which authors put a work under a license. Words in braces tell it
-# from similar licenses and must occur unchanged.
+AS_IS = 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.'
+BSD_CONDITIONS = f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. {BINARY} distribution."""
+BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# License texts that are short enough to be copied whole into a work. Words in
+# braces tell a license from similar ones and must occur unchanged.
+TEXTS = [
+    ("MIT", f"""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+{AS_IS} IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""),
+    ("BSD-2-Clause", BSD_CONDITIONS.replace("distribution.", "{distribution. THIS SOFTWARE}") + BSD_DISCLAIMER.removeprefix("THIS SOFTWARE")),
+    ("BSD-3-Clause", f"""{BSD_CONDITIONS}
+3. {{Neither the name of}} the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+{BSD_DISCLAIMER}"""),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, {provided that the above copyright} notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+3. This notice may not be removed or altered from any source distribution."""),
+]
+
+# Notices by which authors put a work under a license, with braces as above.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, {Version 2.0}."),
     ("Apache-2.0", "You may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/{LICENSE-2.0}"),
@@ -111,16 +141,21 @@ def _shingles(words: Column) -> Column:
     return F.transform(at, lambda i: F.concat_ws(" ", F.slice(words, i, SHINGLE_WORDS)))
 
 
-def _bands(hashes: Column) -> Column:
-    """The smallest value of each band's hash."""
-
-    def seeded(band: int):
-        return lambda h: F.xxhash64(h, F.lit(band))
+def _windows(texts: DataFrame, step: int) -> DataFrame:
+    """The rows of ``texts``, which have ``words``, once for each window and band:
+    ``at`` is the window's first shingle, ``window`` its hash and ``least`` the
+    smallest value of the band's hash."""
+    last = F.size("words") - SHINGLE_WORDS
+    every = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(step)))
+    hashes = F.transform(F.sequence(F.lit(1), last + 1), lambda i: F.xxhash64(F.slice("words", i, SHINGLE_WORDS)))
+    cut = texts.withColumn("hashes", F.when(last >= 0, hashes)).withColumn("at", F.explode(every))
+    parts = [F.get("hashes", F.col("at") + i) for i in range(WINDOW)]
+    banded = cut.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    seeded = [F.when(p.isNotNull(), F.xxhash64(p, "band")) for p in parts]
+    return banded.withColumns({"window": F.xxhash64(*parts), "least": F.least(*seeded)}).drop("hashes")
 
-    return F.array(*[F.array_min(F.transform(hashes, seeded(b))) for b in range(BANDS)])
 
-
-def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
+def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES + TEXTS) -> DataFrame:
     """``doc_id, license, notice, contained, word``: the notices found in each text.
 
     One row per document and notice, with the largest share of the notice's
@@ -138,52 +173,33 @@ def find_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> D
         shingles = [" ".join(words[i : i + SHINGLE_WORDS]) for i in range(len(words) - SHINGLE_WORDS + 1)]
         if not shingles:
             raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words: {text!r}")
-        rows.append((name, number, sorted(set(shingles)), _telling(text), _versions(name, text)))
-    # a version may follow within one more window
-    longest = max(len(r[2]) for r in rows) + WINDOW
+        rows.append((name, number, words, sorted(set(shingles)), _telling(text), _versions(name, text)))
     templates = spark.createDataFrame(
         rows,
-        "family string, notice int, template array<string>, telling array<array<string>>, "
+        "family string, notice int, words array<string>, template array<string>, telling array<array<string>>, "
         "versions array<struct<name: string, shingles: array<string>>>",
     )
-    pieces = [(n, [*s[at : at + WINDOW]]) for _, n, s, *_ in rows for at in range(0, len(s), WINDOW)]
-    signatures = (
-        spark.createDataFrame(pieces, "notice int, piece array<string>")
-        .select("notice", F.posexplode(_bands(F.transform("piece", lambda s: F.xxhash64(s)))).alias("band", "least"))
-        .distinct()
-    )
-    known = sorted({s for r in rows for s in r[2]})
-
-    half = WINDOW // 2
-    texts = docs.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words")).select(
-        "doc_id", "words", _shingles(F.col("words")).alias("shingles")
-    )
-    hits = F.filter(
-        F.transform("shingles", lambda s, i: F.when(s.isin(known), F.floor(i / half).cast("int"))),
-        lambda i: i.isNotNull(),
-    )
-    # a window starts at every half window, so each shingle lies in this half's window and in the one before
-    starts = F.array_distinct(F.flatten(F.transform(hits, lambda i: F.array(i, F.greatest(i - 1, F.lit(0))))))
-    around = F.transform(
-        starts,
-        lambda i: F.struct(
-            (i * half).alias("at"),
-            F.slice("shingles", i * half + 1, WINDOW).alias("window"),
-            F.slice("shingles", F.greatest(i * half + 1 - longest, F.lit(1)), 2 * longest + WINDOW).alias("around"),
-            F.greatest(i * half - longest, F.lit(0)).alias("from"),
-        ),
-    )
-    windows = texts.select("doc_id", F.explode(around).alias("w")).select("doc_id", "w.*")
-    bands = windows.select(
-        "doc_id", "around", "from", F.posexplode(_bands(F.transform("window", lambda s: F.xxhash64(s)))).alias("band", "least")
-    )
-    # templates and their signatures have a fixed number of rows, set by the list of notices
-    retrieved = bands.join(F.broadcast(signatures), ["band", "least"]).join(F.broadcast(templates), "notice")
+    # only whole stretches, or the template itself if it is shorter
+    whole = F.col("at") <= F.greatest(F.size("words") - SHINGLE_WORDS + 1 - WINDOW, F.lit(0))
+    stretches = _windows(templates.select("notice", "words"), 1).where(whole)
+    # both tables have a fixed number of rows, set by the list of notices
+    signatures = F.broadcast(stretches.select("notice", "least").distinct())
+    known = stretches.groupBy("notice").agg(F.collect_set("window").alias("stretches"))
+    templates = F.broadcast(templates.drop("words").join(known, "notice"))
+
+    texts = docs.select("doc_id", _words(F.coalesce("text", F.lit(""))).alias("words"))
+    retrieved = _windows(texts, STEP).join(signatures, "least").join(templates, "notice")
+    # a window that equals a stretch agrees in every band, and one of them is enough
+    once = retrieved.where((F.col("band") == 1) | ~F.array_contains("stretches", F.col("window")))
+    reach = F.size("template") + VERSION_WORDS
+    start = F.greatest(F.col("at") - reach, F.lit(0))
+    around = _shingles(F.slice("words", start + 1, F.col("at") - start + reach + WINDOW + SHINGLE_WORDS))
+    compared = once.select("doc_id", "family", "notice", "template", "telling", "versions", start.alias("from"), around.alias("around"))
     shared = F.array_intersect("template", "around")
     first = F.array_min(F.transform(shared, lambda s: F.array_position("around", s))) - 1 + F.col("from")
     named = F.transform(F.filter("versions", lambda v: F.arrays_overlap(v["shingles"], "around")), lambda v: v["name"])
     verified = (
-        retrieved.where(F.size(shared) / F.size("template") >= LEAST_CONTAINED)
+        compared.where(F.size(shared) / F.size("template") >= LEAST_CONTAINED)
         .where(F.forall("telling", lambda t: F.arrays_overlap(t, "around")))
         .select(
             "doc_id", "notice", (F.size(shared) / F.size("template")).alias("contained"), first.alias("word"),
