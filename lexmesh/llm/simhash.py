@@ -112,14 +112,25 @@ def _links(members: DataFrame, radius: int) -> DataFrame:
     return members.select(F.explode(link("members")).alias("link")).select("link.*").distinct()
 
 
+def _shared_keys(prints: DataFrame, radius: int) -> DataFrame:
+    """``table, key, fingerprint, size``: every fingerprint under each key that it
+    shares with others, and how many they are.
+
+    Spark estimates the size of the hash tables by that of ``prints``, without the
+    rows that ``posexplode`` adds, and would broadcast them; the hint makes it
+    shuffle both sides, so that none has to fit in one machine's memory.
+    """
+    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in covering_masks(radius)])
+    tables = prints.select("fingerprint", F.posexplode(keys).alias("table", "key"))
+    sizes = tables.groupBy("table", "key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
+    return tables.join(sizes.hint("merge"), ["table", "key"])
+
+
 def near_links(prints: DataFrame, radius: int, pairwise: int = PAIRWISE) -> DataFrame:
     """``a, b``: links between the distinct ``fingerprint`` values of
     ``prints`` whose connected components are those of all pairs that differ
     in at most ``radius`` bits."""
-    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in covering_masks(radius)])
-    tables = prints.select("fingerprint", F.posexplode(keys).alias("table", "key"))
-    sizes = tables.groupBy("table", "key").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
-    shared = storage.materialize(tables.join(sizes, ["table", "key"]), "simhash-shared")
+    shared = storage.materialize(_shared_keys(prints, radius), "simhash-shared")
     small = (
         shared.where(F.col("size") <= pairwise)
         .groupBy("table", "key")

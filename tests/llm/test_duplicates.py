@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lexmesh import storage
 from lexmesh.llm import exact_dedup, simhash
 
 # Made-up rows: repeated rows, a null id, null and empty texts, and a column
@@ -131,3 +132,10 @@ def test_near_duplicates_with_any_column_names(spark):
     rows = [(1, text, 1, "a", "b"), (2, text + " end", 1, "a", "b"), (3, "something else", 2, "c", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, gone_id long, gone_hash string, row string")
     assert sorted(map(tuple, simhash.keep_one_each(docs).collect())) == [rows[0], rows[2]]
+
+
+def test_hash_tables_are_not_broadcast(spark):
+    path = storage.fresh_dir(spark, "test-fingerprints")
+    spark.range(100).select(F.xxhash64("id").alias("fingerprint")).write.parquet(path)
+    plan = simhash._shared_keys(spark.read.parquet(path), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
