@@ -56,3 +56,12 @@ def test_valid_and_quarantined_partition_the_input(spark):
     bad = adjacency.quarantine(df).count()
     assert valid + bad == len(rows)
     assert valid == sum(1 for c in CASES if c[1] is None) + 1
+
+
+def test_long_lists_are_parsed_whole(spark):
+    ids = list(range(1, 100_001))
+    text = ",".join(map(str, ids))
+    df = spark.createDataFrame([("f", 1, f"7\t{text}"), ("f", 2, f"7\t{text},")], SCHEMA)
+    good, bad = adjacency.classify(df).orderBy("line_no").collect()
+    assert good.reason is None and good.friends == ids
+    assert bad.reason == "bad_list"
