@@ -34,6 +34,7 @@ def folders(spark):
     "query",
     [
         graph.adjacency_canonical,
+        graph.adjacency_scan,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
