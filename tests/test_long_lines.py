@@ -35,6 +35,7 @@ def folders(spark):
     [
         graph.adjacency_canonical,
         graph.adjacency_scan,
+        graph.adjacency_quarantine,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
