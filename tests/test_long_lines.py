@@ -36,6 +36,7 @@ def folders(spark):
         graph.adjacency_canonical,
         graph.adjacency_scan,
         graph.adjacency_quarantine,
+        graph.candidates_for_requested_users,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
