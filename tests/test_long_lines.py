@@ -37,6 +37,7 @@ def folders(spark):
         graph.adjacency_scan,
         graph.adjacency_quarantine,
         graph.candidates_for_requested_users,
+        graph.connected_components,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
