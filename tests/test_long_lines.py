@@ -38,6 +38,7 @@ def folders(spark):
         graph.adjacency_quarantine,
         graph.candidates_for_requested_users,
         graph.connected_components,
+        graph.approx_friends_of_friends,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
