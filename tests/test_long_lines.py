@@ -39,6 +39,7 @@ def folders(spark):
         graph.candidates_for_requested_users,
         graph.connected_components,
         graph.approx_friends_of_friends,
+        graph.candidates_for_user,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
