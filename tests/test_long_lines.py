@@ -40,6 +40,7 @@ def folders(spark):
         graph.connected_components,
         graph.approx_friends_of_friends,
         graph.candidates_for_user,
+        graph.degree_stats,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
