@@ -42,6 +42,7 @@ def folders(spark):
         graph.candidates_for_user,
         graph.degree_stats,
         graph.friend_candidates,
+        jobs.run_friend_communities_job,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
