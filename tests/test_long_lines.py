@@ -43,6 +43,7 @@ def folders(spark):
         graph.degree_stats,
         graph.friend_candidates,
         jobs.run_friend_communities_job,
+        graph.friend_edges,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
