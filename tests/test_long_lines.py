@@ -44,6 +44,7 @@ def folders(spark):
         graph.friend_candidates,
         jobs.run_friend_communities_job,
         graph.friend_edges,
+        jobs.run_friend_prediction_job,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
