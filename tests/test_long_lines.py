@@ -45,6 +45,7 @@ def folders(spark):
         jobs.run_friend_communities_job,
         graph.friend_edges,
         jobs.run_friend_prediction_job,
+        graph.friend_pairs,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
