@@ -46,6 +46,7 @@ def folders(spark):
         graph.friend_edges,
         jobs.run_friend_prediction_job,
         graph.friend_pairs,
+        graph.friend_chain_of_pair,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
