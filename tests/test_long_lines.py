@@ -48,6 +48,7 @@ def folders(spark):
         graph.friend_pairs,
         graph.friend_chain_of_pair,
         graph.graph_summary,
+        graph.friend_reach,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
