@@ -49,6 +49,7 @@ def folders(spark):
         graph.friend_chain_of_pair,
         graph.graph_summary,
         graph.friend_reach,
+        jobs.run_friend_recommendation_job,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
