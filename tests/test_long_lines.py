@@ -51,6 +51,7 @@ def folders(spark):
         graph.friend_reach,
         jobs.run_friend_recommendation_job,
         graph.most_listed_users,
+        graph.mutual_friends_of_pair,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
