@@ -52,6 +52,7 @@ def folders(spark):
         jobs.run_friend_recommendation_job,
         graph.most_listed_users,
         graph.mutual_friends_of_pair,
+        graph.mutual_friend_counts,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
