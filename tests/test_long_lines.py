@@ -54,6 +54,7 @@ def folders(spark):
         graph.mutual_friends_of_pair,
         graph.mutual_friend_counts,
         graph.one_way_edges,
+        graph.pair_volume_by_line,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
