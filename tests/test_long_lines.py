@@ -56,6 +56,7 @@ def folders(spark):
         graph.one_way_edges,
         graph.pair_volume_by_line,
         graph.recommend_all_users,
+        graph.recommend_for_user,
     ],
 )
 def test_length_of_a_broken_line_changes_nothing(spark, folders, query):
