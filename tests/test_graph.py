@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import rows_of
 from lexmesh.operators import graph as g
 from lexmesh.operators import recommend as rec
+from lexmesh import storage
 from lexmesh.sources import adjacency
 
 SCHEMA = "file_name string, line_no bigint, value string"
@@ -188,3 +189,14 @@ def test_wide_chunks_on_a_long_made_up_line(spark):
 def test_pair_volume_without_pairs(spark):
     graph = spark.createDataFrame([("a", 1, 7, [8])], "file_name string, line_no bigint, user_id bigint, friends array<bigint>")
     assert [r.share for r in g.line_pair_volume(graph).collect()] == [0.0]
+
+
+def test_connecting_lines_never_broadcasts_the_entries(spark):
+    path = storage.fresh_dir(spark, "test-connecting-lines")
+    rows = [("f", 1, 10, [1, 2, 2]), ("f", 2, 11, [1, 3])]
+    spark.createDataFrame(rows, "file_name string, line_no long, user_id long, friends array<long>").write.parquet(path)
+    asked = spark.createDataFrame([(1, 2)], "user_id long, candidate_id long")
+    found = g.connecting_lines(spark.read.parquet(path), asked)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 10, "f", 1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=merge") == 4
