@@ -151,3 +151,21 @@ def test_every_rule_has_a_vocabulary_row(spark):
     blank = spark.createDataFrame([("f", 1, "")], "file_name string, line_no bigint, value string")
     assert {tuple(r) for r in words.vocabulary_size(blank).collect()} == {("space", 1, 1), ("whitespace", 0, 0), ("space_lf", 1, 1)}
     assert sorted(r.tokenizer for r in sketches.approx_vocabulary_size(blank).collect()) == ["space", "space_lf", "whitespace"]
+
+
+def test_small_files_share_tasks(spark):
+    path = storage.fresh_dir(spark, "test-small-files")
+    spark.range(200).selectExpr("'a b' AS value", "id AS part").repartition("part").write.partitionBy("part").text(path)
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    with textfiles.small_files(spark):
+        lines = textfiles.read_lines(spark, path)
+        assert lines.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == before
+    # the lines are counted in as few tasks
+    tasks = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("small-files", "")
+    textfiles.write_lines(lines.select(F.col("value").alias("line")), storage.fresh_dir(spark, "test-small-files-copy"))
+    stages = [tasks.getStageInfo(s) for j in tasks.getJobIdsForGroup("small-files") for s in tasks.getJobInfo(j).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= 5
+    assert lines.count() == 200
