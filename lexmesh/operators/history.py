@@ -30,7 +30,12 @@ def periods(snapshots: DataFrame) -> DataFrame:
     calendar = nights.select(F.posexplode("nights").alias("night", "taken_at"), "nights").select(
         "night", "taken_at", F.get("nights", F.col("night") + 1).alias("next_at")
     )
-    dated = entries(snapshots).join(F.broadcast(calendar), "taken_at")
+    # every later step keeps a pair's rows together, so they are dealt out once; an
+    # explicit partition count keeps adaptive execution from merging the tasks by the
+    # compressed size of the rows, which is many times smaller than in memory
+    parts = int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = snapshots.select("taken_at", *ENTRY).repartition(parts, "user_id", "candidate_id")
+    dated = entries(dealt).join(F.broadcast(calendar), "taken_at")
     # successive nights and row numbers grow together, so their difference names the run
     run = F.col("night") - F.row_number().over(Window.partitionBy(*ENTRY).orderBy("night"))
     return (

@@ -63,3 +63,9 @@ def test_stored_tables(spark):
     for (night,) in snapshots.select("taken_at").distinct().collect():
         held = snapshots.where(F.col("taken_at") == night).select(*history.ENTRY).distinct()
         assert rows_of(history.lists_at(found, night)) == rows_of(held)
+
+
+def test_snapshots_are_dealt_out_once_over_all_partitions(spark):
+    plan = history.periods(_snapshots(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == plan.count("REPARTITION_BY_NUM") == 1
+    assert "Exchange hashpartitioning(taken_at" not in plan
