@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from lexmesh.functions import tokens as tok
 
+LINES_TOGETHER = 1024
+
 
 def tokenize(lines: DataFrame, rule: str = tok.SPACE, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """One row per token: the ``keep`` columns and ``word``.
@@ -125,6 +127,21 @@ def file_profile(corpus: DataFrame) -> DataFrame:
     )
 
 
+def lines_once(lines: DataFrame) -> DataFrame:
+    """``file_name, stretch, line_no, value``: lines with equal ``file_name`` and
+    ``line_no`` are copies, of which one stays.
+
+    Stretches of a file stay together, so that a count per word and file shrinks
+    before its shuffle, and a long file is still spread over many tasks. An explicit
+    partition count keeps adaptive execution from merging the tasks by the size of
+    the compressed text, which is many times smaller than its words.
+    """
+    stretch = F.floor(F.col("line_no") / LINES_TOGETHER).alias("stretch")
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lines.select("file_name", stretch, "line_no", "value").repartition(parts, "file_name", "stretch")
+    return dealt.dropDuplicates(["file_name", "stretch", "line_no"])
+
+
 def file_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
     """``file_name, word, n, score, rank``: the ``k`` words that most set a file
     apart, by ``n * ln(files / files with the word)``.
@@ -132,13 +149,15 @@ def file_keywords(corpus: DataFrame, k: int = 10) -> DataFrame:
     A line delivered twice counts once. Words of every file are left out; ties go
     to the smaller word in byte order.
     """
-    lines = corpus.select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
-    counts = tokenize(lines, tok.WHITESPACE, keep=("file_name",)).groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("n"))
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    # counted where the lines are, then brought together by word once for both the
+    # count per file and the number of files, of which a word has one row each
+    tokens = tokenize(lines_once(corpus), tok.WHITESPACE, keep=("file_name", "stretch"))
+    parts = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = tokens.groupBy("file_name", "stretch", "word").agg(F.count(F.lit(1)).alias("n")).repartition(parts, "word")
+    counts = near.groupBy("file_name", "word").agg(F.sum("n").alias("n"))
+    spread = counts.withColumn("files", F.count(F.lit(1)).over(Window.partitionBy("word")))
     total = corpus.agg(F.count_distinct("file_name")).scalar()
-    scored = counts.join(spread.where(F.col("files") < total), "word").withColumn(
-        "score", F.round(F.col("n") * F.ln(total / F.col("files")), 6)
-    )
+    scored = spread.where(F.col("files") < total).withColumn("score", F.round(F.col("n") * F.ln(total / F.col("files")), 6))
     order = Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word"))
     ranked = scored.withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= k).select("file_name", "word", "n", "score", F.col("rank").cast("bigint").alias("rank"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
+from lexmesh.operators import words
 from lexmesh.plans import graph, incremental, text
 from lexmesh.sources import tables
 
@@ -102,3 +103,8 @@ def test_scan_spread_only_when_splits_are_few(spark):
     single = spark.read.parquet(one)
     assert single.rdd.getNumPartitions() == 1
     assert "RoundRobinPartitioning" in plan_of(tables.with_min_partitions(single))
+
+
+def test_keywords_bring_counts_together_by_word_once(spark):
+    plan = plan_of(text.file_keywords(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning(word") == 1 and "SortMergeJoin" not in plan
