@@ -167,13 +167,17 @@ def search_index(lines: DataFrame) -> DataFrame:
     """``word, file_name, n, lines, first_line``: for each whitespace-cut word and
     file that holds it, its occurrences, the lines that hold it and the first one.
 
-    Lines with equal ``file_name`` and ``line_no`` are copies and count once. The
-    counts per line need no shuffle of their own, since the copies were already
-    brought together by line.
+    Lines with equal ``file_name`` and ``line_no`` are copies and count once. Each
+    line gives all its words and then its distinct ones, so that one count per word
+    and file finds both figures and no task keeps a row per word and line.
     """
-    once = lines.select("file_name", "line_no", "value").dropDuplicates(["file_name", "line_no"])
-    pieces = once.select("file_name", "line_no", F.explode(tok.whitespace_pieces("value")).alias("word"))
-    per_line = pieces.where(F.col("word") != "").groupBy("file_name", "line_no", "word").agg(F.count(F.lit(1)).alias("n"))
-    return per_line.groupBy("word", "file_name").agg(
-        F.sum("n").alias("n"), F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line")
+    pieces = lines_once(lines).select("file_name", "line_no", tok.whitespace_pieces("value").alias("pieces"))
+    both = pieces.select(
+        "file_name", "line_no", F.posexplode(F.array("pieces", F.array_distinct("pieces"))).alias("distinct", "words")
+    )
+    found = both.select("file_name", "line_no", "distinct", F.explode("words").alias("word")).where(F.col("word") != "")
+    return found.groupBy("word", "file_name").agg(
+        F.count(F.when(F.col("distinct") == 0, F.lit(1))).alias("n"),
+        F.count(F.when(F.col("distinct") == 1, F.lit(1))).alias("lines"),
+        F.min("line_no").alias("first_line"),
     )

@@ -3,6 +3,8 @@ products, partial top-k before the shuffle, filters reaching the scan."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from conftest import data_dir
@@ -108,3 +110,9 @@ def test_scan_spread_only_when_splits_are_few(spark):
 def test_keywords_bring_counts_together_by_word_once(spark):
     plan = plan_of(text.file_keywords(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning(word") == 1 and "SortMergeJoin" not in plan
+
+
+def test_search_index_keeps_no_row_per_word_and_line(spark):
+    plan = plan_of(words.search_index(tables.corpus_lines(spark, data_dir("sf0.001"))))
+    assert "REPARTITION_BY_NUM" in plan
+    assert not re.search(r"keys=\[file_name#\d+, line_no#\d+L, word#", plan)
