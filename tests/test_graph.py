@@ -200,3 +200,11 @@ def test_connecting_lines_never_broadcasts_the_entries(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 2, 10, "f", 1, 2)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("strategy=merge") == 4
+
+
+def test_candidates_never_broadcast_the_entries(spark):
+    rows = [("f", 1, 1, [2, 3]), ("f", 2, 4, [2, 3, 3])]
+    graph = storage.materialize(spark.createDataFrame(rows, "file_name string, line_no long, user_id long, friends array<long>"), "test-candidates")
+    found = g.candidates(graph)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(2, 3, 3), (3, 2, 3), (3, 3, 2)}
