@@ -56,3 +56,11 @@ def test_reach_counts_first_hops(spark):
     for tile in (1024, 1):
         got = {(r.user_id, r.hops): r.users for r in traversal.reach(graph_df(spark, rows), sources, 3, tile).collect()}
         assert got == {(1, 1): 2, (1, 2): 1, (1, 3): 1}
+
+
+def test_the_last_hop_is_counted_without_a_join_to_the_ids_seen(spark):
+    rows = [("f", 1, 1, [2]), ("f", 2, 2, [3, 1]), ("f", 3, 3, [1, 2, 4, 4])]
+    graph = spark.createDataFrame(rows, "file_name string, line_no long, user_id long, friends array<long>")
+    found = traversal.reach(graph, spark.createDataFrame([(1,), (4,)], "user_id long"), 3)
+    assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 1), (1, 2, 1), (1, 3, 1)}
