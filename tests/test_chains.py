@@ -64,3 +64,12 @@ def test_stored_tables(spark, folder):
     rows = adjacency.graph_rows(tables.adjacency_lines(spark, data_dir(folder))).select("user_id", "friends").collect()
     asked = tables.recommendation_questions(spark, data_dir(folder)).select("user_id", "candidate_id").collect()
     _check(plans.friend_chain_of_pair(spark, data_dir(folder)).collect(), [tuple(r) for r in rows], [tuple(p) for p in asked])
+
+
+def test_near_pairs_are_found_without_listing_a_celebritys_friends(spark, monkeypatch):
+    monkeypatch.setattr(traversal, "_next_ring", None)  # would list them for everyone who knows the celebrity
+    rows = [(0, list(range(1, 50))), (1, [60]), (2, [61]), (61, [62])]
+    asked = [(1, 0), (3, 4), (4, 60), (60, 4), (62, 0), (5, 5)]
+    graph = spark.createDataFrame([("f", n, *r) for n, r in enumerate(rows)], SCHEMA)
+    found = traversal.shortest_chains(graph, spark.createDataFrame(asked, "user_id long, candidate_id long"))
+    _check(found.collect(), rows, asked)
